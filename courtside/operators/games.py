@@ -7,13 +7,28 @@ the work inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions import parse_game_date, parse_start_seconds
 from courtside.sources.tables import GAME_COLUMNS, RAW_COLUMNS
 
 
+def game_date_of(df: DataFrame) -> Column:
+    """The game date of a row of raw rows (parsed from text) or of the cleaned games table."""
+    if isinstance(df.schema["date"].dataType, T.DateType):
+        return F.col("date")
+    return parse_game_date("date")
+
+
+def start_seconds_of(df: DataFrame) -> Column:
+    """Start seconds of a row of raw rows (parsed from text) or of the cleaned games table."""
+    if "start_seconds" in df.columns:
+        return F.col("start_seconds")
+    return parse_start_seconds("start_time")
+
+
 def clean_games(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed games table: parsed date and start seconds, link/overtime/notes dropped.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import clock_text, mean_clock, month_start, parse_game_date, parse_start_seconds
 from courtside.functions.measures import mean_seconds_floor
-from courtside.operators.games import current_rows, team_appearances
+from courtside.operators.games import current_rows, start_seconds_of, team_appearances
 from courtside.operators.ranking import ranked, top_one
 from courtside.sources.tables import raw_games, venues
 
@@ -26,7 +26,7 @@ from courtside.sources.tables import raw_games, venues
 def avg_start_time_per_home_team(raw: DataFrame) -> DataFrame:
     """Mean start time of the home games of every (home team, arena), as clock text."""
     return raw.groupBy(F.col("home_team").alias("team"), "arena").agg(
-        mean_clock(parse_start_seconds("start_time")).alias("avg_start_time")
+        mean_clock(start_seconds_of(raw)).alias("avg_start_time")
     )
 
 
@@ -52,7 +52,7 @@ def team_rank_by_attendees(raw: DataFrame) -> DataFrame:
 def arena_rank_by_attendees(raw: DataFrame) -> DataFrame:
     """Every arena by total attendance, with the mean start time of its games."""
     totals = raw.groupBy("arena").agg(
-        mean_clock(parse_start_seconds("start_time")).alias("avg_start_time"),
+        mean_clock(start_seconds_of(raw)).alias("avg_start_time"),
         F.sum("attendees").alias("total_attendees"),
     )
     return ranked(totals, "total_attendees", ["arena"]).select(

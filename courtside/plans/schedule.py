@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import parse_game_date
 from courtside.operators import schedule as sched
 from courtside.operators.calendar import with_league_season
-from courtside.operators.games import current_rows, team_appearances
+from courtside.operators.games import current_rows, game_date_of, team_appearances
 from courtside.operators.ranking import ranked, top_one
 from courtside.sources.tables import leagues, raw_games
 
@@ -27,7 +26,7 @@ SEASON_KEYS = ("league_id", "season")
 
 def _dated_sides(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     games = raw.select(
-        parse_game_date("date").alias("date"),
+        game_date_of(raw).alias("date"),
         "visitor_team", "visitor_points", "home_team", "home_points", *extra,
     )
     return team_appearances(games, extra=extra, shared=("date",))

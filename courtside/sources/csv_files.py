@@ -16,6 +16,26 @@ from pyspark.sql import functions as F
 
 from courtside.sources.tables import GAME_FILE_SCHEMA
 
+# A quoted empty field ("") is read as this marker and turned back into an empty
+# string, so that it stays distinct from a missing field, which is read as null.
+_EMPTY_MARK = "\u0001"
+
+# RFC 4180 quoting: fields are quoted with " and a quote inside a field is doubled.
+_CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
 
 def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every game CSV file under ``folder``, plus the file it came from.
@@ -26,12 +46,12 @@ def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = (
         spark.read.schema(GAME_FILE_SCHEMA)
+        .options(**_CSV_OPTIONS)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", _EMPTY_MARK)
         .csv(folder)
     )
     if "source_file" not in df.columns:
@@ -42,7 +62,7 @@ def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(root) + "(.*)$", 1),
         )
     names = [f.name for f in GAME_FILE_SCHEMA.fields]
-    return df.select(*names, F.col("source_file").cast("string").alias("source_file"))
+    return _restore_empty_strings(df.select(*names, F.col("source_file").cast("string").alias("source_file")))
 
 
 def write_game_files(raw: DataFrame, folder: str, mode: str | None = None) -> None:
@@ -54,12 +74,11 @@ def write_game_files(raw: DataFrame, folder: str, mode: str | None = None) -> No
     names = [f.name for f in GAME_FILE_SCHEMA.fields]
     (
         raw.select(*names, "source_file")
-        .repartition("source_file")
+        .hint("rebalance", "source_file")
         .write.mode(mode or "errorifexists")
         .partitionBy("source_file")
+        .options(**_CSV_OPTIONS)
         .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 
@@ -72,18 +91,19 @@ def write_report_csv(report: DataFrame, folder: str, mode: str | None = None) ->
     """
     (
         report.write.mode(mode or "errorifexists")
+        .options(**_CSV_OPTIONS)
         .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 
 
 def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A saved report read back as text columns named by its header line."""
-    return (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+    df = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("emptyValue", _EMPTY_MARK)
         .csv(folder)
     )
+    return _restore_empty_strings(df)
