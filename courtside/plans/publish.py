@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from courtside.operators.games import clean_games
 from courtside.plans import attendance, schedule, scoring
 from courtside.sources.csv_files import read_game_files, read_report_csv, write_report_csv
-from courtside.sources.storage import fresh_folder, path_exists
+from courtside.sources.storage import checkpoint_root, fresh_folder, path_exists
 from courtside.sources.tables import raw_games
 
 
@@ -124,6 +124,7 @@ def run_all_reports(
     Returns ``report, rows_written`` as counted from the written folders.
     """
     out = output_path.rstrip("/")
+    checkpoint_root(spark)
     games = clean_games(raw).checkpoint()
     for r in REPORTS:
         folder = f"{out}/{r.name}"
@@ -163,9 +164,10 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_summary_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the summary text of the archive and return its lines."""
+    folder = fresh_folder(spark, "summary")
     games = clean_games(raw_games(spark, tables_dir))
     summary = season_summary(games).checkpoint()
-    write_summary_text(summary, fresh_folder(spark, "summary"))
+    write_summary_text(summary, folder)
     return summary
 
 
