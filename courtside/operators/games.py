@@ -34,10 +34,11 @@ def clean_games(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     No row is removed and nothing is trimmed or case-folded. ``keep`` lists raw
     columns to carry along after the eight game columns (e.g. ``source_file``).
+    Cleaning an already clean table returns the same rows.
     """
     return raw.select(
-        parse_game_date("date").alias("date"),
-        parse_start_seconds("start_time").alias("start_seconds"),
+        game_date_of(raw).alias("date"),
+        start_seconds_of(raw).alias("start_seconds"),
         *[c for c in GAME_COLUMNS if c not in ("date", "start_seconds")],
         *keep,
     )
