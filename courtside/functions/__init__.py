@@ -7,6 +7,8 @@ from courtside.functions.measures import (
     mean_seconds_floor,
     month_start,
     ratio_half_up,
+    seconds_sum_and_count,
+    with_mean_clock,
 )
 from courtside.functions.parsing import (
     MONTH_ABBREVIATIONS,
@@ -30,4 +32,6 @@ __all__ = [
     "parse_game_date",
     "parse_start_seconds",
     "ratio_half_up",
+    "seconds_sum_and_count",
+    "with_mean_clock",
 ]

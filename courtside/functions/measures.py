@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,11 +52,34 @@ def clock_text(seconds: Column | str) -> Column:
 
 
 def mean_clock(seconds: Column | str) -> Column:
-    """Aggregate: mean start time of a group as clock text (nulls skipped, null if none)."""
+    """Aggregate: mean start time of a group as clock text (nulls skipped, null if none).
+
+    For large inputs prefer :func:`with_mean_clock`, which evaluates the parsed value
+    and the mean once each instead of inlining them into one large expression.
+    """
     s = _col(seconds)
     return clock_text(mean_seconds_floor(F.sum(s.cast("long")), F.count(s)))
 
 
+def seconds_sum_and_count(seconds: Column | str, prefix: str) -> list[Column]:
+    """The two partial measures behind a mean clock: ``<prefix>_sum`` and ``<prefix>_n``."""
+    s = _col(seconds)
+    return [F.sum(s.cast("long")).alias(f"{prefix}_sum"), F.count(s).alias(f"{prefix}_n")]
+
+
+def with_mean_clock(aggregated: DataFrame, prefix: str, name: str) -> DataFrame:
+    """Replaces ``<prefix>_sum``/``<prefix>_n`` of an aggregate by the mean clock text ``name``.
+
+    The mean is computed in its own projection, so the clock formatting reads it as a
+    column rather than repeating the decimal arithmetic in every field.
+    """
+    mean_col = f"{prefix}_mean"
+    with_mean = aggregated.withColumn(
+        mean_col, mean_seconds_floor(F.col(f"{prefix}_sum"), F.col(f"{prefix}_n"))
+    ).drop(f"{prefix}_sum", f"{prefix}_n")
+    return with_mean.withColumn(name, clock_text(mean_col)).drop(mean_col)
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_col(day), "month")

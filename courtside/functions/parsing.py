@@ -21,7 +21,7 @@ _DATE_SHAPE = (
 )
 
 # A start time is a 12-hour clock "h:mm" followed by "a" or "p", e.g. "7:30p", "11:00a".
-_START_SHAPE = r"^(1[0-2]|[1-9]):([0-5][0-9])([ap])$"
+_START_SHAPE = r"^(1[0-2]|[1-9]):[0-5][0-9][ap]$"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,12 +46,12 @@ def parse_start_seconds(text: Column | str) -> Column:
     arithmetic on the text, so it does not depend on the session time zone.
     """
     t = _col(text)
-    matched = t.rlike(_START_SHAPE)
-    hour12 = F.regexp_extract(t, _START_SHAPE, 1).cast("int")
-    minute = F.regexp_extract(t, _START_SHAPE, 2).cast("int")
-    is_pm = F.regexp_extract(t, _START_SHAPE, 3) == F.lit("p")
+    # One regular expression validates the shape; the fields are then plain slices.
+    hour12 = F.substring_index(t, ":", 1).cast("int")
+    minute = F.substring(t, -3, 2).cast("int")
+    is_pm = F.substring(t, -1, 1) == F.lit("p")
     hour24 = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
-    return F.when(matched, (hour24 * 3600 + minute * 60).cast("int"))
+    return F.when(t.rlike(_START_SHAPE), (hour24 * 3600 + minute * 60).cast("int"))
 
 
 def league_file_prefix(source_file: Column | str) -> Column:

@@ -16,18 +16,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import clock_text, mean_clock, month_start, parse_game_date, parse_start_seconds
-from courtside.functions.measures import mean_seconds_floor
+from courtside.functions import (
+    clock_text,
+    month_start,
+    parse_game_date,
+    parse_start_seconds,
+    seconds_sum_and_count,
+    with_mean_clock,
+)
 from courtside.operators.games import current_rows, start_seconds_of, team_appearances
 from courtside.operators.ranking import ranked, top_one
 from courtside.sources.tables import raw_games, venues
 
 
+def _with_start_seconds(raw: DataFrame, *keep: str) -> DataFrame:
+    """The kept columns plus start seconds, parsed once per row before any aggregation."""
+    return raw.select(*keep, start_seconds_of(raw).alias("start_seconds"))
+
+
 def avg_start_time_per_home_team(raw: DataFrame) -> DataFrame:
     """Mean start time of the home games of every (home team, arena), as clock text."""
-    return raw.groupBy(F.col("home_team").alias("team"), "arena").agg(
-        mean_clock(start_seconds_of(raw)).alias("avg_start_time")
+    rows = _with_start_seconds(raw, "home_team", "arena")
+    totals = rows.groupBy(F.col("home_team").alias("team"), "arena").agg(
+        *seconds_sum_and_count("start_seconds", "start")
     )
+    return with_mean_clock(totals, "start", "avg_start_time")
 
 
 def arena_attendance_totals(raw: DataFrame) -> DataFrame:
@@ -51,9 +64,13 @@ def team_rank_by_attendees(raw: DataFrame) -> DataFrame:
 
 def arena_rank_by_attendees(raw: DataFrame) -> DataFrame:
     """Every arena by total attendance, with the mean start time of its games."""
-    totals = raw.groupBy("arena").agg(
-        mean_clock(start_seconds_of(raw)).alias("avg_start_time"),
-        F.sum("attendees").alias("total_attendees"),
+    rows = _with_start_seconds(raw, "arena", "attendees")
+    totals = with_mean_clock(
+        rows.groupBy("arena").agg(
+            *seconds_sum_and_count("start_seconds", "start"), F.sum("attendees").alias("total_attendees")
+        ),
+        "start",
+        "avg_start_time",
     )
     return ranked(totals, "total_attendees", ["arena"]).select(
         F.col("arena").alias("Home Arena"),
@@ -111,19 +128,20 @@ def local_start_times(raw: DataFrame, venue_dir: DataFrame) -> DataFrame:
     eastern = F.timestamp_add("SECOND", F.col("start_seconds"), F.col("game_date").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("America/New_York"), F.col("time_zone"), eastern)
     local_seconds = F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
-    with_local = rows.withColumn("local_seconds", local_seconds)
-    return with_local.groupBy("arena", "time_zone").agg(
-        F.count(F.lit(1)).alias("games"),
-        clock_text(mean_seconds_floor(F.sum("local_seconds"), F.count("local_seconds"))).alias("avg_local_start"),
+    with_local = rows.select("arena", "time_zone", local_seconds.alias("local_seconds"))
+    totals = with_local.groupBy("arena", "time_zone").agg(
+        F.count(F.lit(1)).alias("games"), *seconds_sum_and_count("local_seconds", "local")
     )
+    return with_mean_clock(totals, "local", "avg_local_start")
 
 
 def start_time_slots(raw: DataFrame) -> DataFrame:
     """Number of current games per (arena, start clock); unparseable starts share a null slot."""
-    cur = current_rows(raw)
-    return cur.groupBy(
-        "arena", clock_text(parse_start_seconds("start_time")).alias("start_clock")
-    ).agg(F.count(F.lit(1)).alias("games"))
+    slots = current_rows(raw).groupBy("arena", parse_start_seconds("start_time").alias("start_seconds")).agg(
+        F.count(F.lit(1)).alias("games")
+    )
+    # Distinct start times map to distinct clock texts, so grouping by seconds is exact.
+    return slots.select("arena", clock_text("start_seconds").alias("start_clock"), "games")
 
 
 def over_capacity_games(raw: DataFrame, venue_dir: DataFrame) -> DataFrame:

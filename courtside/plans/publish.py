@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.games import clean_games
+from courtside.operators.ranking import number_in_order, top_one
 from courtside.plans import attendance, schedule, scoring
 from courtside.sources.csv_files import read_game_files, read_report_csv, write_report_csv
 from courtside.sources.storage import checkpoint_root, fresh_folder, path_exists
@@ -31,59 +32,81 @@ class Report(NamedTuple):
     section: int
     number: int
     build: Callable[[DataFrame], DataFrame]
-    ordered: bool
+    order: tuple[str, ...]
+    single_row: bool
 
 
-# The twelve published reports, in summary order: (name, section, number, builder, ordered).
+# The twelve published reports in summary order: name, section, number, builder, the
+# columns that order its rows (measure first), and whether it is a one-row report.
 REPORTS: tuple[Report, ...] = (
-    Report("highest_team_score", 1, 1, scoring.highest_team_score, True),
-    Report("highest_home_team_score", 1, 2, scoring.highest_home_team_score, True),
-    Report("highest_visitor_team_score", 1, 3, scoring.highest_visitor_team_score, True),
-    Report("best_home_win_rate", 1, 4, scoring.best_home_win_rate, True),
-    Report("best_visitor_win_rate", 1, 5, scoring.best_visitor_win_rate, True),
-    Report("team_rank", 1, 6, scoring.team_rank, True),
-    Report("avg_start_time_per_home_team", 2, 7, attendance.avg_start_time_per_home_team, False),
-    Report("stadium_with_most_attendees", 2, 8, attendance.stadium_with_most_attendees, True),
-    Report("team_rank_by_attendees", 2, 9, attendance.team_rank_by_attendees, True),
-    Report("arena_rank_by_attendees", 2, 10, attendance.arena_rank_by_attendees, True),
-    Report("team_with_toughest_schedule", 3, 11, schedule.team_with_toughest_schedule, True),
-    Report("team_rank_by_toughest_schedule", 3, 12, schedule.team_rank_by_toughest_schedule, True),
+    Report("highest_team_score", 1, 1, scoring.highest_team_score, (), True),
+    Report("highest_home_team_score", 1, 2, scoring.highest_home_team_score, (), True),
+    Report("highest_visitor_team_score", 1, 3, scoring.highest_visitor_team_score, (), True),
+    Report("best_home_win_rate", 1, 4, scoring.best_home_win_rate, (), True),
+    Report("best_visitor_win_rate", 1, 5, scoring.best_visitor_win_rate, (), True),
+    Report(
+        "team_rank", 1, 6, scoring.team_rank,
+        ("-Scores at home stadium", "Most scored home team", "Home arena"), False,
+    ),
+    Report("avg_start_time_per_home_team", 2, 7, attendance.avg_start_time_per_home_team, ("team", "arena"), False),
+    Report("stadium_with_most_attendees", 2, 8, attendance.stadium_with_most_attendees, (), True),
+    Report("team_rank_by_attendees", 2, 9, attendance.team_rank_by_attendees, ("-total_attendees", "team"), False),
+    Report(
+        "arena_rank_by_attendees", 2, 10, attendance.arena_rank_by_attendees,
+        ("-Total Attendants", "Home Arena"), False,
+    ),
+    Report("team_with_toughest_schedule", 3, 11, schedule.team_with_toughest_schedule, (), True),
+    Report("team_rank_by_toughest_schedule", 3, 12, schedule.team_rank_by_toughest_schedule, ("-rank", "team"), False),
 )
 
 SUMMARY_FOLDER = "summary"
 
 
-def _numbered(report: DataFrame, ordered: bool) -> DataFrame:
-    """Rows of a report with ``line_no`` 1.. in the report's own order.
-
-    Numbering uses ``zipWithIndex`` on the sorted rows: partitions of a sorted
-    DataFrame are in order, so the index is the row's position without moving every
-    row into one partition. Unordered reports are numbered in group-key order.
-    """
-    rows = report if ordered else report.orderBy(*[F.col(c).asc_nulls_last() for c in report.columns])
-    schema = rows.schema.add("line_no", "long")
-    spark = rows.sparkSession
-    indexed = rows.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return spark.createDataFrame(indexed, schema)
+def _sort_keys(order: tuple[str, ...]) -> list[Column]:
+    """``-name`` sorts descending (nulls last); ``name`` ascending (nulls last)."""
+    return [
+        F.col(f"`{c[1:]}`").desc_nulls_last() if c.startswith("-") else F.col(f"`{c}`").asc_nulls_last()
+        for c in order
+    ]
 
 
-def report_lines(report: DataFrame, section: int, number: int, ordered: bool = True) -> DataFrame:
-    """One summary line per report row: ``caption: value`` pairs for every column."""
+def report_lines(report: DataFrame, r: Report) -> DataFrame:
+    """One summary line per report row: ``caption: value`` pairs, numbered in report order."""
     pairs = [
         F.concat(F.lit(f"{c}: "), F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("null")))
         for c in report.columns
     ]
-    return _numbered(report, ordered).select(
-        F.lit(section).alias("section"),
-        F.lit(number).alias("report_no"),
+    numbered = report.withColumn("line_no", F.lit(1)) if r.single_row else number_in_order(report, _sort_keys(r.order))
+    return numbered.select(
+        F.lit(r.section).alias("section"),
+        F.lit(r.number).alias("report_no"),
         F.col("line_no").cast("int").alias("line_no"),
         F.concat_ws(", ", *pairs).alias("line"),
     )
 
 
-def season_summary(games: DataFrame) -> DataFrame:
+def build_reports(games: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """The twelve reports of a games table, by name.
+
+    With ``materialize`` each result is checkpointed once (reports are small: one row
+    per team, arena or pair), so publishing, summarising and counting reuse it instead
+    of recomputing it. The toughest-schedule leader is taken from the full ranking.
+    """
+    built: dict[str, DataFrame] = {}
+    by_name = {r.name: r for r in REPORTS}
+    for r in sorted(REPORTS, key=lambda rep: rep.name == "team_with_toughest_schedule"):
+        if r.name == "team_with_toughest_schedule":
+            report = top_one(built["team_rank_by_toughest_schedule"], "rank", ["team"]).select("team")
+        else:
+            report = by_name[r.name].build(games)
+        built[r.name] = report.checkpoint() if materialize else report
+    return built
+
+
+def season_summary(games: DataFrame, built: dict[str, DataFrame] | None = None) -> DataFrame:
     """All twelve reports as labelled lines: ``section, report_no, line_no, line``."""
-    parts = [report_lines(r.build(games), r.section, r.number, r.ordered) for r in REPORTS]
+    built = built or build_reports(games)
+    parts = [report_lines(built[r.name], r) for r in REPORTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -126,14 +149,15 @@ def run_all_reports(
     out = output_path.rstrip("/")
     checkpoint_root(spark)
     games = clean_games(raw).checkpoint()
+    built = build_reports(games, materialize=True)
     for r in REPORTS:
         folder = f"{out}/{r.name}"
         if resume and _complete(spark, folder):
             continue
         write_mode = "overwrite" if resume and path_exists(spark, folder) else mode
-        write_report_csv(r.build(games), folder, write_mode)
+        write_report_csv(built[r.name], folder, write_mode)
     summary_mode = "overwrite" if resume else mode
-    write_summary_text(season_summary(games), f"{out}/{SUMMARY_FOLDER}", summary_mode)
+    write_summary_text(season_summary(games, built), f"{out}/{SUMMARY_FOLDER}", summary_mode)
     counts = [
         read_report_csv(spark, f"{out}/{r.name}").agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(r.name).alias("report"), "rows_written"
@@ -165,8 +189,8 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def season_summary_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the summary text of the archive and return its lines."""
     folder = fresh_folder(spark, "summary")
-    games = clean_games(raw_games(spark, tables_dir))
-    summary = season_summary(games).checkpoint()
+    games = clean_games(raw_games(spark, tables_dir)).checkpoint()
+    summary = season_summary(games, build_reports(games, materialize=True)).checkpoint()
     write_summary_text(summary, folder)
     return summary
 
