@@ -39,3 +39,16 @@ SELECT c.source_file, c.date, c.home_team, c.visitor_team, c.arena, c.attendees,
        c.attendees - v.capacity AS excess
 FROM current_rows c JOIN venues v ON v.arena = c.arena
 WHERE c.attendees IS NOT NULL AND v.capacity IS NOT NULL AND c.attendees > v.capacity"""
+
+LOCAL_START_TIMES_SQL = f"""WITH {CURRENT_ROWS_CTE},
+g AS (
+  SELECT c.arena, v.time_zone,
+         timezone(v.time_zone, timezone('America/New_York',
+           {game_date("c.date")} + to_seconds({start_seconds("c.start_time")}))) AS local_start
+  FROM current_rows c JOIN venues v ON v.arena = c.arena
+  WHERE v.time_zone IS NOT NULL AND {game_date("c.date")} IS NOT NULL AND {start_seconds("c.start_time")} IS NOT NULL
+),
+s AS (
+  SELECT arena, time_zone, hour(local_start) * 3600 + minute(local_start) * 60 + second(local_start) AS sec FROM g
+)
+SELECT arena, time_zone, count(*) AS games, {mean_clock("sec")} AS avg_local_start FROM s GROUP BY arena, time_zone"""

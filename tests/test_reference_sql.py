@@ -66,6 +66,7 @@ CASES = {
     "attendance_fill_rate": (attendance.attendance_fill_rate_job, attendance_sql.ATTENDANCE_FILL_RATE_SQL, None),
     "start_time_slots": (attendance.start_time_slots_job, attendance_sql.START_TIME_SLOTS_SQL, None),
     "over_capacity_games": (attendance.over_capacity_games_job, attendance_sql.OVER_CAPACITY_GAMES_SQL, None),
+    "local_start_times": (attendance.local_start_times_job, attendance_sql.LOCAL_START_TIMES_SQL, None),
     "previous_game_date": (schedule.previous_game_date_job, schedule_sql.PREVIOUS_GAME_DATE_SQL, None),
     "back_to_back_counts": (schedule.back_to_back_counts_job, schedule_sql.BACK_TO_BACK_COUNTS_SQL, None),
     "signed_schedule_scores": (schedule.signed_schedule_scores_job, schedule_sql.SIGNED_SCHEDULE_SCORES_SQL, None),
