@@ -106,7 +106,7 @@ def attendance_fill_rate(raw: DataFrame, venue_dir: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.avg("attendees").alias("mean_attendance"),
         F.first("capacity").alias("capacity"),
-        F.avg(F.col("attendees") / F.col("capacity")).alias("fill_rate"),
+        F.avg(F.try_divide(F.col("attendees"), F.col("capacity"))).alias("fill_rate"),
     )
 
 
