@@ -87,13 +87,19 @@ def current_rows(raw: DataFrame) -> DataFrame:
     """Rows of each source file's latest delivery, exact repeats collapsed to one.
 
     A re-delivered file replaces its earlier deliveries; applying the same delivery
-    twice, or deliveries in any order, gives the same table. The semi-join reads the
-    small per-file table built by :func:`latest_deliveries`; adaptive execution turns
-    it into a broadcast join when that table measures small at run time and keeps a
-    shuffle join (with skew splitting) when it does not.
+    twice, or deliveries in any order, gives the same table.
+
+    The distinct runs first: its shuffle is hashed on all thirteen columns and combined
+    map-side, so even a file holding a large share of all rows spreads over many tasks.
+    The semi-join with the small per-file table from :func:`latest_deliveries` comes
+    after it, where adaptive execution can broadcast that table when it measures small
+    or split a skewed partition of a shuffle join, because nothing downstream depends
+    on the join's partitioning.
     """
     latest = latest_deliveries(raw)
-    return raw.join(latest, ["source_file", "loaded_at"], "left_semi").select(*RAW_COLUMNS).distinct()
+    return raw.select(*RAW_COLUMNS).distinct().join(latest, ["source_file", "loaded_at"], "left_semi").select(
+        *RAW_COLUMNS
+    )
 
 
 def latest_delivery_rows(raw: DataFrame) -> DataFrame:
