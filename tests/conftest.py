@@ -5,12 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-ARCHIVE_TABLES = ("raw_games", "leagues", "teams", "venues", "seasons")
 
 
 @pytest.fixture(scope="session")
@@ -38,13 +36,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in ARCHIVE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def tmp_folder() -> str:
     return tempfile.mkdtemp(prefix="courtside-test-")

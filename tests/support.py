@@ -5,8 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
 import pandas as pd
 
+ARCHIVE_TABLES = ("raw_games", "leagues", "teams", "venues", "seasons")
+
+
+def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the archive's tables as views under their own names."""
+    con = duckdb.connect()
+    for t in ARCHIVE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
 
 def plain(v: object) -> object:
     if v is None or (isinstance(v, float) and math.isnan(v)):

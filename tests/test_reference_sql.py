@@ -31,8 +31,7 @@ from courtside.plans import (
     standings_sql,
 )
 
-from conftest import duck_over
-from support import plain, rows_of, same_rows
+from support import duck_over, plain, rows_of, same_rows
 
 ORDERED = "ordered"
 
