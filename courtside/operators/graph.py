@@ -25,45 +25,46 @@ def undirected_pairs(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``pairs`` holds undirected edges ``(u, v)``. Labels start as each node's smallest
-    neighbour (or itself) and shrink by min-propagation along edges; each round also
-    jumps a label to its own label's label, which shortens long chains. The loop
-    stops when a round changes no label. Output: ``node, component``.
+    ``pairs`` holds undirected edges ``(u, v)``; self-loops and nulls are ignored. The edges are
+    rewired until each node points straight at its component's smallest node. A round first
+    links the larger neighbours of every node to the node's smallest neighbour, then does the
+    same with the smaller ones. Distances to the smallest node shrink geometrically, so even
+    a long chain takes few rounds. The loop ends when a round leaves the edges as they were;
+    there is no limit on rounds. Output: ``node, component``.
     """
     checkpoint_root(spark)
-    adj = pairs.select(F.col("u").alias("node"), F.col("v").alias("nbr")).unionByName(
-        pairs.select(F.col("v").alias("node"), F.col("u").alias("nbr"))
-    ).checkpoint()
-    labels = adj.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr_labels = adj.join(
-            labels.select(F.col("node").alias("nbr"), F.col("label").alias("nbr_label")), "nbr"
-        ).groupBy("node").agg(F.min("nbr_label").alias("nbr_label"))
-        step = labels.join(nbr_labels, "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr_label", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("s")
-            .join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(
-                F.col("s.node").alias("node"),
-                F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-            )
-            .checkpoint()
+
+    def signature(edges: DataFrame) -> tuple:
+        # Order-free digest of the edge set; decimals keep the sum of hashes exact.
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    # Every edge points from its larger node u to its smaller node v.
+    edges = undirected_pairs(pairs, "u", "v").select(F.col("v").alias("u"), F.col("u").alias("v")).checkpoint()
+    before = signature(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+        edges = (
+            both.join(least, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        edges = edges.checkpoint()
+        least = edges.groupBy("u").agg(F.min("v").alias("least"))
+        linked = edges.join(least, "u")
+        edges = (
+            linked.where(F.col("v") != F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v"))
+            .unionByName(least.select("u", F.col("least").alias("v"))).distinct().checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        after = signature(edges)
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
 
 
 def pagerank(
@@ -122,5 +123,5 @@ def pagerank(
         )
         state = cur
         if change is None or change < tolerance:
-            break
-    return state.select("node", "score")
+            return state.select("node", "score")
+    raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
