@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.runtime import ship_package
 from courtside.sources.tables import read_table
@@ -49,18 +50,24 @@ def map_texts(
     column of ``schema``. It runs inside the scan's tasks, so nothing is shuffled, and
     each call sees about ``CHUNK_CHARS`` characters, so memory follows the longest text.
     """
-    ship_package(docs.sparkSession)
-    names = [f"_keep_{i}" for i in range(len(keep))]
-    kept = [docs[c].alias(n) for c, n in zip(keep, names)]
-    types = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for c, n in zip(keep, names))
-
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = ["" if t is None else t for t in frame.pop("_text")]
+    spark = docs.sparkSession
+    ship_package(spark)
+    # Columns travel under numbered names, so they clash with nothing.
+    names = [f"keep_{i}" for i in range(len(keep))]
+    kept = docs.select(*[docs[c].alias(n) for c, n in zip(keep, names)], docs[text].alias("whole_text"))
+    added = spark.createDataFrame([], schema).toArrow().schema
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            texts = ["" if t is None else t for t in part.column("whole_text").to_pylist()]
             for start, end in chunks(texts):
-                yield frame.iloc[start:end].reset_index(drop=True).assign(**fn(texts[start:end]))
+                columns = [part.column(n).slice(start, end - start) for n in names]
+                found = fn(texts[start:end])
+                columns += [pa.array(found[f.name], f.type) for f in added]
+                yield pa.RecordBatch.from_arrays(columns, [*names, *added.names])
 
-    found = docs.select(*kept, docs[text].alias("_text")).mapInPandas(batches, f"{types}, {schema}")
+    fields = [*kept.drop("whole_text").schema.fields, *spark.createDataFrame([], schema).schema.fields]
+    found = kept.mapInArrow(batches, T.StructType(fields))
     return found.withColumnsRenamed(dict(zip(names, keep)))
 
 
