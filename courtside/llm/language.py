@@ -15,6 +15,8 @@ SIZES = range(2, 5)
 BITS = 17
 # Code points of each training excerpt; short, so that short texts are learned too.
 EXCERPT = 240
+# The highest bar for the best language's probability, below which a text is rejected.
+MOST_ACCEPT = 0.35
 
 
 @dataclass
@@ -85,9 +87,9 @@ def train_language_model(
         return -np.log(softmax(scale * logits)[np.arange(len(truth)), truth] + 1e-12).mean()
 
     model.scale = min((0.25, 0.5, 1.0, 2.0), key=loss)
-    # Half the lowest accepted score leaves room for texts unlike those held back.
+    # A text in two known languages gives each about one half, so the bar stays well below that.
     lowest = np.quantile(softmax(model.scale * logits).max(axis=1), wrong_rejects)
-    model.accept = float(max(1.0 / len(names), lowest / 2 + 0.5 / len(names))) if len(names) > 1 else 0.0
+    model.accept = float(min(lowest, MOST_ACCEPT))
     return model
 
 
