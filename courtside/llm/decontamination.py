@@ -17,9 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import documents, map_texts
+from courtside.llm.texts import documents, filter_texts, map_texts
 from courtside.sources.tables import read_table
 
+PASSAGES = "n_words long, hit_words array<int>, items array<string>"
 WINDOW = 10
 GRAM = 5
 NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -154,10 +155,9 @@ def benchmark_indexes(benchmark: DataFrame, block_chars: int = 16_000_000) -> li
     return [BenchmarkIndex(list(f["item_id"]), list(f["text"])) for f in frames]
 
 
-def _scan(docs: DataFrame, index: BenchmarkIndex, keep: tuple[str, ...]) -> DataFrame:
+def _scan(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    schema = "n_words long, hit_words array<int>, items array<string>"
-    return map_texts(docs, lambda texts: shared.value.scan(texts), schema, keep)
+    return map_texts(docs, lambda texts: shared.value.scan(texts), PASSAGES)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text) of the items that share one. A null text has no words. If the benchmark takes several
     blocks, the documents are scanned once for each, and rows that repeat a ``doc_id`` are merged.
     """
-    parts = [_scan(docs, index, ("doc_id",)) for index in benchmark_indexes(benchmark)]
+    parts = [_scan(docs, index) for index in benchmark_indexes(benchmark)]
     if len(parts) == 1:
         return parts[0]
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "items")]
@@ -189,7 +189,7 @@ def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The rows that share no window with the benchmark, unchanged."""
-    columns = docs.columns
     for index in benchmark_indexes(read_table(spark, tables_dir, "benchmark")):
-        docs = _scan(docs, index, tuple(columns)).where(F.size("hit_words") == 0).select(columns)
+        shared = spark.sparkContext.broadcast(index)
+        docs = filter_texts(docs, lambda texts, shared=shared: shared.value.scan(texts), PASSAGES, "size(hit_words) = 0")
     return docs

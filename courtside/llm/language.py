@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.llm.subwords import Bags, bags_of, fit_bag_softmax, gram_buckets, softmax, stream_of
-from courtside.llm.texts import bounded_sample, documents, fold_of, map_texts
+from courtside.llm.texts import bounded_sample, documents, filter_texts, fold_of, map_texts
 
+PREDICTION = "lang_pred string, score double, rejected boolean"
 SIZES = range(2, 5)
 BITS = 17
 # Code points of each training excerpt; short, so that short texts are learned too.
@@ -107,9 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
     rows are rejected too. Repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(
-        docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double, rejected boolean", keep
-    )
+    return map_texts(docs, lambda texts: shared.value.predict(texts), PREDICTION, keep)
 
 
 def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +122,5 @@ def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The rows whose text is in one of the languages that ``lang`` names, unchanged."""
-    columns = docs.columns
-    model = fit_language_model(docs.select("doc_id", "text", "lang"))
-    return identify_languages(docs, model, tuple(columns)).where(~F.col("rejected")).select(columns)
+    shared = spark.sparkContext.broadcast(fit_language_model(docs.select("doc_id", "text", "lang")))
+    return filter_texts(docs, lambda texts: shared.value.predict(texts), PREDICTION, "not rejected")

@@ -169,8 +169,8 @@ def accepted_keys(keys: np.ndarray, counts: np.ndarray, least: float = 0.8) -> l
         curve = (x * (counts * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta))
         beta += np.clip(np.linalg.solve(curve, x.T @ (counts * (truth - p)) - 0.1 * beta), -2, 2)
     chance = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-    # What no labeler speaks for is never taken, whatever the corpus is like.
-    return [int(k) for k in keys[(chance >= least) & (votes == 1).any(axis=1)]]
+    # More labelers must speak for a candidate than against it, whatever the corpus is like.
+    return [int(k) for k in keys[(chance >= least) & ((votes == 1).sum(axis=1) > (votes == 2).sum(axis=1))]]
 
 
 def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

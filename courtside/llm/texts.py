@@ -37,24 +37,12 @@ def chunks(texts: Sequence[str], limit: int = CHUNK_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
-def map_texts(
-    docs: DataFrame,
-    fn: Callable[[list[str]], dict[str, Sequence]],
-    schema: str,
-    keep: Sequence[str] = ("doc_id",),
-    text: str = "text",
-) -> DataFrame:
-    """Add the columns ``fn`` computes from whole texts to the ``keep`` columns.
-
-    ``fn`` gets a list of texts (null as an empty text) and returns one sequence for each
-    column of ``schema``. It runs inside the scan's tasks, so nothing is shuffled, and
-    each call sees about ``CHUNK_CHARS`` characters, so memory follows the longest text.
-    """
+def _numbered(docs: DataFrame, fn: Callable, schema: str, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with ``keep`` under numbered names beside the new columns, and those names' originals."""
     spark = docs.sparkSession
     ship_package(spark)
-    # Columns travel under numbered names, so they clash with nothing.
-    names = [f"keep_{i}" for i in range(len(keep))]
-    kept = docs.select(*[docs[c].alias(n) for c, n in zip(keep, names)], docs[text].alias("whole_text"))
+    names = {f"keep_{i}": c for i, c in enumerate(keep)}
+    kept = docs.select(*[docs[c].alias(n) for n, c in names.items()], docs["text"].alias("whole_text"))
     added = spark.createDataFrame([], schema).toArrow().schema
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +55,34 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, [*names, *added.names])
 
     fields = [*kept.drop("whole_text").schema.fields, *spark.createDataFrame([], schema).schema.fields]
-    found = kept.mapInArrow(batches, T.StructType(fields))
-    return found.withColumnsRenamed(dict(zip(names, keep)))
+    return kept.mapInArrow(batches, T.StructType(fields)), names
+
+
+def map_texts(
+    docs: DataFrame,
+    fn: Callable[[list[str]], dict[str, Sequence]],
+    schema: str,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Add the columns ``fn`` computes from whole texts to the ``keep`` columns.
+
+    ``fn`` gets a list of texts (null as an empty text) and returns one sequence for each
+    column of ``schema``. It runs inside the scan's tasks, so nothing is shuffled, and
+    each call sees about ``CHUNK_CHARS`` characters, so memory follows the longest text.
+    """
+    found, names = _numbered(docs, fn, schema, keep)
+    return found.withColumnsRenamed(names)
+
+
+def filter_texts(
+    docs: DataFrame, fn: Callable[[list[str]], dict[str, Sequence]], schema: str, condition: str
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose columns computed by ``fn`` meet ``condition``.
+
+    Columns of ``docs`` may have the same names as the computed ones.
+    """
+    found, names = _numbered(docs, fn, schema, docs.columns)
+    return found.where(condition).select(*[F.col(n).alias(c) for n, c in names.items()])
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
