@@ -14,6 +14,7 @@ from courtside.functions.parsing import (
     MONTH_ABBREVIATIONS,
     file_month_name,
     file_season,
+    folded_name,
     league_file_prefix,
     parse_game_date,
     parse_start_seconds,
@@ -24,6 +25,7 @@ __all__ = [
     "clock_text",
     "file_month_name",
     "file_season",
+    "folded_name",
     "int_div",
     "league_file_prefix",
     "mean_clock",

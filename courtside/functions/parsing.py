@@ -17,11 +17,11 @@ MONTH_ABBREVIATIONS = (
 # A game date is written as "<weekday> <Mon> <day> <year>", e.g. "Tue Oct 19 2021".
 # The weekday word is ignored; the day may be one or two digits; single spaces only.
 _DATE_SHAPE = (
-    r"^\S+ ((?:" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{1,2} [0-9]{4})$"
+    r"^\S+ ((?:" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{1,2} [0-9]{4})\z"
 )
 
 # A start time is a 12-hour clock "h:mm" followed by "a" or "p", e.g. "7:30p", "11:00a".
-_START_SHAPE = r"^(1[0-2]|[1-9]):[0-5][0-9][ap]$"
+_START_SHAPE = r"^(1[0-2]|[1-9]):[0-5][0-9][ap]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,13 +47,22 @@ def parse_start_seconds(text: Column | str) -> Column:
     """
     t = _col(text)
     # One regular expression validates the shape; the fields are then plain slices.
-    hour12 = F.substring_index(t, ":", 1).cast("int")
-    minute = F.substring(t, -3, 2).cast("int")
+    hour12 = F.substring_index(t, ":", 1).try_cast("int")
+    minute = F.substring(t, -3, 2).try_cast("int")
     is_pm = F.substring(t, -1, 1) == F.lit("p")
     hour24 = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
     return F.when(t.rlike(_START_SHAPE), (hour24 * 3600 + minute * 60).cast("int"))
 
 
+def folded_name(name: Column | str) -> Column:
+    """A name without outer white space and with case folded, to match it with other spellings.
+
+    Lower-casing alone keeps ß apart from SS, and the final sigma from the other one.
+    """
+    lowered = F.lower(F.regexp_replace(_col(name), r"(?U)^\s+|\s+\z", ""))
+    return F.replace(F.translate(lowered, "ς", "σ"), F.lit("ß"), F.lit("ss"))
+
+
 def league_file_prefix(source_file: Column | str) -> Column:
     """The league folder of a delivered file path ``<prefix>/<season>/<month>.csv``."""
     return F.split_part(_col(source_file), F.lit("/"), F.lit(1))

@@ -7,7 +7,7 @@ the work inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,29 +83,22 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     return raw.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
 
 
+def latest_delivery_rows(raw: DataFrame) -> DataFrame:
+    """Rows of each source file's latest delivery, repeats inside that delivery kept."""
+    newest = F.max("loaded_at").over(Window.partitionBy("source_file"))
+    return (
+        raw.select(*RAW_COLUMNS, newest.alias("newest")).where(F.col("loaded_at") == F.col("newest")).drop("newest")
+    )
+
+
 def current_rows(raw: DataFrame) -> DataFrame:
     """Rows of each source file's latest delivery, exact repeats collapsed to one.
 
     A re-delivered file replaces its earlier deliveries; applying the same delivery
-    twice, or deliveries in any order, gives the same table.
-
-    The distinct runs first: its shuffle is hashed on all thirteen columns and combined
-    map-side, so even a file holding a large share of all rows spreads over many tasks.
-    The semi-join with the small per-file table from :func:`latest_deliveries` comes
-    after it, where adaptive execution can broadcast that table when it measures small
-    or split a skewed partition of a shuffle join, because nothing downstream depends
-    on the join's partitioning.
+    twice, or deliveries in any order, gives the same table. One file holds one league's
+    month, so a single exchange by file serves both steps: identical rows share a file.
     """
-    latest = latest_deliveries(raw)
-    return raw.select(*RAW_COLUMNS).distinct().join(latest, ["source_file", "loaded_at"], "left_semi").select(
-        *RAW_COLUMNS
-    )
-
-
-def latest_delivery_rows(raw: DataFrame) -> DataFrame:
-    """Rows of each source file's latest delivery, repeats inside that delivery kept."""
-    latest = latest_deliveries(raw)
-    return raw.join(latest, ["source_file", "loaded_at"], "left_semi").select(*RAW_COLUMNS)
+    return latest_delivery_rows(raw).distinct()
 
 
 def result_rows(df: DataFrame) -> DataFrame:

@@ -99,14 +99,12 @@ def attendance_fill_rate(raw: DataFrame, venue_dir: DataFrame) -> DataFrame:
     Only games with a positive attendance count; a fill above 1 (an overfull house)
     is kept. The fill rate is null when the venue's capacity is unknown.
     """
-    cur = current_rows(raw).where(F.col("attendees") > 0).select("arena", "attendees")
-    v = venue_dir.select("arena", "capacity")
-    joined = cur.join(v, "arena", "inner")
-    return joined.groupBy("arena").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.avg("attendees").alias("mean_attendance"),
-        F.first("capacity").alias("capacity"),
-        F.avg(F.try_divide(F.col("attendees"), F.col("capacity"))).alias("fill_rate"),
+    per_arena = current_rows(raw).where(F.col("attendees") > 0).groupBy("arena").agg(
+        F.count(F.lit(1)).alias("games"), F.avg("attendees").alias("mean_attendance")
+    )
+    return per_arena.join(venue_dir.select("arena", "capacity"), "arena", "inner").select(
+        "arena", "games", "mean_attendance", "capacity",
+        F.try_divide(F.col("mean_attendance"), F.col("capacity")).alias("fill_rate"),
     )
 
 
@@ -124,13 +122,16 @@ def local_start_times(raw: DataFrame, venue_dir: DataFrame) -> DataFrame:
         parse_start_seconds("start_time").alias("start_seconds"),
     )
     v = venue_dir.where(F.col("time_zone").isNotNull()).select("arena", "time_zone")
-    rows = cur.where(F.col("game_date").isNotNull() & F.col("start_seconds").isNotNull()).join(v, "arena", "inner")
+    starts = cur.where(F.col("game_date").isNotNull() & F.col("start_seconds").isNotNull())
+    rows = starts.groupBy("arena", "game_date", "start_seconds").agg(F.count(F.lit(1)).alias("n")).join(v, "arena")
     eastern = F.timestamp_add("SECOND", F.col("start_seconds"), F.col("game_date").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("America/New_York"), F.col("time_zone"), eastern)
     local_seconds = F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
-    with_local = rows.select("arena", "time_zone", local_seconds.alias("local_seconds"))
+    with_local = rows.select("arena", "time_zone", "n", local_seconds.cast("long").alias("local_seconds"))
     totals = with_local.groupBy("arena", "time_zone").agg(
-        F.count(F.lit(1)).alias("games"), *seconds_sum_and_count("local_seconds", "local")
+        F.sum("n").alias("games"),
+        F.sum(F.col("local_seconds") * F.col("n")).alias("local_sum"),
+        F.sum("n").alias("local_n"),
     )
     return with_mean_clock(totals, "local", "avg_local_start")
 

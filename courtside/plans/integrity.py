@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import file_month_name, file_season, parse_game_date
+from courtside.functions import file_month_name, file_season, folded_name, parse_game_date
 from courtside.operators.calendar import season_phase, with_league_season, with_season_calendar
 from courtside.operators.games import current_rows, team_appearances
 from courtside.sources.tables import leagues, raw_games, seasons, teams
 
 
-def _fold(name: F.Column) -> F.Column:
-    """Trim white space and fold case, for matching names that differ only in those."""
-    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
-
-
 def unmatched_team_names(raw: DataFrame, team_dir: DataFrame) -> DataFrame:
     """Raw team names that match no directory name exactly, with a suggested directory name."""
     names = (
@@ -31,11 +26,11 @@ def unmatched_team_names(raw: DataFrame, team_dir: DataFrame) -> DataFrame:
     )
     directory = team_dir.select(F.col("team_name").alias("raw_name"))
     unmatched = names.join(directory, "raw_name", "left_anti")
-    suggestions = team_dir.groupBy(_fold(F.col("team_name")).alias("_folded")).agg(
+    suggestions = team_dir.groupBy(folded_name("team_name").alias("_folded")).agg(
         F.min("team_name").alias("suggested_name")
     )
     return (
-        unmatched.withColumn("_folded", _fold(F.col("raw_name")))
+        unmatched.withColumn("_folded", folded_name("raw_name"))
         .join(suggestions, "_folded", "left")
         .select("raw_name", "rows", "suggested_name")
     )
@@ -69,7 +64,8 @@ def schedule_conflicts(raw: DataFrame) -> DataFrame:
         parse_game_date("date").alias("date"), "visitor_team", "visitor_points", "home_team", "home_points"
     )
     complete = cur.where(
-        F.col("date").isNotNull() & F.col("visitor_team").isNotNull() & F.col("home_team").isNotNull()
+        # A row naming one team on both sides is one game of that team, not two.
+        F.col("date").isNotNull() & (F.col("visitor_team") != F.col("home_team"))
     )
     sides = team_appearances(complete, shared=("date",))
     return (
@@ -92,11 +88,12 @@ def arena_sharing(raw: DataFrame) -> DataFrame:
 def neutral_site_games(raw: DataFrame, team_dir: DataFrame) -> DataFrame:
     """Per directory team, its current home games and how many were away from its home arena."""
     directory = team_dir.select("team_id", F.col("team_name").alias("home_team"), "home_arena")
-    cur = current_rows(raw).select("home_team", "arena").join(directory, "home_team", "inner")
+    per_arena = current_rows(raw).groupBy("home_team", "arena").agg(F.count(F.lit(1)).alias("n"))
+    cur = per_arena.join(directory, "home_team", "inner")
     away_from_home = ~F.col("arena").eqNullSafe(F.col("home_arena"))
     return cur.groupBy("team_id", "home_team", "home_arena").agg(
-        F.count(F.lit(1)).alias("home_games"),
-        F.count_if(away_from_home).alias("elsewhere"),
+        F.sum("n").alias("home_games"),
+        F.sum(F.when(away_from_home, F.col("n")).otherwise(0)).alias("elsewhere"),
     ).select(
         "team_id",
         "home_team",

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.games import clean_games
@@ -113,26 +113,76 @@ def season_summary(games: DataFrame, built: dict[str, DataFrame] | None = None)
     return out
 
 
+# The label of each report in the summary file, by report number.
+LABELS = (
+    "Highest_Team_Score", "Highest_Home_Team_Score", "Highest_Visitor_Team_Score", "Win_Rate_For_Home_Team",
+    "Win_Rate_For_Visitor_Team", "Team_Rank", "Average_Start_Time_Per_Home_Team", "Stadium_With_Most_Attendees",
+    "Team_Rank_By_Attendees", "Arena_Rank_By_Attendees", "Team_With_Toughest_Schedule",
+    "Team_Rank_By_Toughest_Schedule",
+)
+
+
+def summary_lines(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """The summary file's lines with their place in it: ``section, report_no, line_no, line``.
+
+    Every section opens with a heading (``report_no`` 0). A one-row report stands on its label's
+    line; a longer one follows its label. Each report ends with a blank line. Line breaks inside
+    values become spaces, so one line stays one line.
+    """
+    frame = [(s, 0, 0, f"Solutions for question {s}:") for s in sorted({r.section for r in REPORTS})]
+    for r in REPORTS:
+        frame += [(r.section, r.number, 2**31 - 1, "")]
+        frame += [] if r.single_row else [(r.section, r.number, 0, f"{LABELS[r.number - 1]} =")]
+    fixed = spark.createDataFrame(frame, "section int, report_no int, line_no int, line string")
+    single = [r for r in REPORTS if r.single_row]
+    labels = spark.createDataFrame(
+        [(r.section, r.number, f"{LABELS[r.number - 1]} = ") for r in single], "section int, report_no int, label string"
+    )
+    text = F.regexp_replace("line", r"[\r\n\u0085\u2028\u2029]+", " ")
+    one_row = summary.where(F.col("report_no").isin([r.number for r in single]))
+    # A report without a row keeps its label.
+    singles = labels.join(one_row.drop("section"), "report_no", "left").select(
+        "section", "report_no", F.lit(1).alias("line_no"), F.concat("label", F.coalesce(text, F.lit(""))).alias("line")
+    )
+    others = summary.join(labels, ["section", "report_no"], "left_anti")
+    return fixed.unionByName(singles).unionByName(others.select("section", "report_no", "line_no", text.alias("line")))
+
+
 def write_summary_text(summary: DataFrame, folder: str, mode: str | None = None) -> None:
-    """Write the summary as one text file: a heading per section, the report name, its lines.
+    """Write the summary as one text file with headings and labels (see :func:`summary_lines`).
 
     The summary has one line per report row (bounded by the number of teams and arenas,
-    not by games), so it is gathered into a single output file.
+    not by games), so one task sorts and writes it.
     """
-    names = F.element_at(F.array(*[F.lit(r.name) for r in REPORTS]), F.col("report_no"))
-    text = summary.select(
-        "section", "report_no", "line_no",
-        F.format_string("[%d.%d] %s %d: %s", "section", "report_no", names, "line_no", "line").alias("value"),
-    )
+    lines = summary_lines(summary.sparkSession, summary)
     (
-        text.orderBy("section", "report_no", "line_no")
-        .coalesce(1)
-        .select("value")
+        lines.repartition(1)
+        .sortWithinPartitions("section", "report_no", "line_no")
+        .select(F.col("line").alias("value"))
         .write.mode(mode or "errorifexists")
         .text(folder)
     )
 
 
+def read_summary_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-blank lines of a summary file: ``line_no, section, report_no, line`` in file order.
+
+    ``report_no`` is null for headings. The file is read whole, as one row, to keep its order.
+    """
+    whole = spark.read.option("wholetext", True).text(folder)
+    lines = whole.select(F.posexplode(F.split("value", "\n")).alias("at", "line")).where(F.trim("line") != "")
+    in_order = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    section = F.regexp_extract("line", r"^Solutions for question (\d+):$", 1).try_cast("int")
+    labels = F.create_map(*[F.lit(x) for i, name in enumerate(LABELS) for x in (name, i + 1)])
+    report = F.try_element_at(labels, F.regexp_extract("line", r"^(\w+) =", 1))
+    return lines.select(
+        F.row_number().over(in_order).cast("long").alias("line_no"),
+        F.last(section, True).over(in_order).alias("section"),
+        F.when(section.isNull(), F.last(report, True).over(in_order)).alias("report_no"),
+        "line",
+    )
+
+
 def _complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
@@ -148,14 +198,25 @@ def run_all_reports(
     """
     out = output_path.rstrip("/")
     checkpoint_root(spark)
-    games = clean_games(raw).checkpoint()
-    built = build_reports(games, materialize=True)
-    for r in REPORTS:
+    done = {r.name for r in REPORTS if resume and _complete(spark, f"{out}/{r.name}")}
+    # Parquet, unlike a checkpoint, lets each report read only the columns that it needs.
+    stored = fresh_folder(spark, "clean-games")
+    clean_games(raw).write.parquet(stored)
+    games = spark.read.parquet(stored)
+    built = build_reports(games)
+    for r in sorted(REPORTS, key=lambda r: r.name == "team_with_toughest_schedule"):
         folder = f"{out}/{r.name}"
-        if resume and _complete(spark, folder):
+        if r.name in done:
+            # A kept report is read back with its own column types, not computed again.
+            saved = read_report_csv(spark, folder)
+            built[r.name] = saved.select(
+                *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in built[r.name].schema.fields]
+            )
             continue
-        write_mode = "overwrite" if resume and path_exists(spark, folder) else mode
-        write_report_csv(built[r.name], folder, write_mode)
+        if r.name == "team_with_toughest_schedule":
+            built[r.name] = top_one(built["team_rank_by_toughest_schedule"], "rank", ["team"]).select("team")
+        built[r.name] = built[r.name].checkpoint()
+        write_report_csv(built[r.name], folder, "overwrite" if resume and path_exists(spark, folder) else mode)
     summary_mode = "overwrite" if resume else mode
     write_summary_text(season_summary(games, built), f"{out}/{SUMMARY_FOLDER}", summary_mode)
     counts = [
@@ -195,6 +256,14 @@ def season_summary_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary
 
 
+def summary_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the summary file of the archive and return its lines in file order."""
+    folder = fresh_folder(spark, "summary")
+    games = clean_games(raw_games(spark, tables_dir)).checkpoint()
+    write_summary_text(season_summary(games, build_reports(games, materialize=True)), folder)
+    return read_summary_text(spark, folder)
+
+
 def write_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the attendance ranking as a CSV folder and read it back as text."""
     report = attendance.team_rank_by_attendees(raw_games(spark, tables_dir))

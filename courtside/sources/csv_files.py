@@ -37,12 +37,14 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
     ])
 
 
-def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_game_files(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
     """Every row of every game CSV file under ``folder``, plus the file it came from.
 
     ``source_file`` is taken from a Hive-style ``source_file=...`` folder level when the
     files are laid out that way (as Spark writes them with ``partitionBy``), else it is
-    the file's path relative to ``folder``. Nothing is trimmed, case-folded or dropped.
+    the file's path relative to ``folder`` (the file name, if ``folder`` is one file or a pattern).
+    Nothing is trimmed, case-folded or dropped. Notes may hold line breaks, and Spark then
+    reads each file in one task; with ``multi_line`` off it splits large files.
     """
     df = (
         spark.read.schema(GAME_FILE_SCHEMA)
@@ -50,17 +52,16 @@ def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("emptyValue", _EMPTY_MARK)
         .csv(folder)
     )
     if "source_file" not in df.columns:
-        # _metadata.file_path is a full URI; keep what follows the folder's own path.
-        root = folder.split(":", 1)[-1].rstrip("/") + "/"
-        df = df.withColumn(
-            "source_file",
-            F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(root) + "(.*)$", 1),
-        )
+        # _metadata.file_path is an encoded URI; keep what follows the folder's own path.
+        root = re.sub("^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        inside = F.regexp_extract(path, "^.*?" + re.escape(root) + "(.*)$", 1)
+        df = df.withColumn("source_file", F.when(inside != "", inside).otherwise(F.col("_metadata.file_name")))
     names = [f.name for f in GAME_FILE_SCHEMA.fields]
     return _restore_empty_strings(df.select(*names, F.col("source_file").cast("string").alias("source_file")))
 

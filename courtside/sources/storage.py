@@ -44,3 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` whose write was committed (they hold ``_SUCCESS``)."""
+    if not path_exists(spark, root):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [status.getPath().getName() for status in found if status.isDirectory()]
+    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))

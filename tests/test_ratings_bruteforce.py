@@ -80,6 +80,14 @@ def test_long_chain_converges(spark):
     assert set(got.values()) == {"c000"} and len(got) == 61
 
 
+def test_chain_in_falling_order_converges(spark):
+    """The smallest node has the largest neighbour, so its label has to travel the whole chain."""
+    order = [0, *range(300, 0, -1)]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "u long, v long")
+    got = dict(rows_of(connected_components(spark, df)))
+    assert len(got) == 301 and set(got.values()) == {0}
+
+
 def test_connected_team_groups_sizes(spark, raw):
     got = {r[0]: (r[1], r[2]) for r in rows_of(ratings.connected_team_groups(spark, raw))}
     assert got["A3"] == ("A0", 6) and got["B4"] == ("B0", 5) and got["S2"] == ("S1", 2)
