@@ -155,23 +155,26 @@ def benchmark_indexes(benchmark: DataFrame, block_chars: int = 16_000_000) -> li
     return [BenchmarkIndex(list(f["item_id"]), list(f["text"])) for f in frames]
 
 
-def _scan(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return map_texts(docs, lambda texts: shared.value.scan(texts), PASSAGES)
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, n_words, hit_words, items`` for every row of ``docs``.
 
     ``hit_words`` has the numbers of the words inside shared windows, ``items`` the sorted ids (as
     text) of the items that share one. A null text has no words. If the benchmark takes several
-    blocks, the documents are scanned once for each, and rows that repeat a ``doc_id`` are merged.
+    blocks, the documents are scanned once for each, and a row's results are merged. Repeated rows
+    all come out.
     """
-    parts = [_scan(docs, index) for index in benchmark_indexes(benchmark)]
+    texts = docs.select("doc_id", "text", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    parts = []
+    for index in benchmark_indexes(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        parts.append(map_texts(texts, lambda t, shared=shared: shared.value.scan(t), PASSAGES, ("doc_id", "digest")))
     if len(parts) == 1:
-        return parts[0]
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "items")]
-    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
+        return parts[0].drop("digest")
+    # Equal rows have equal results, so a set holds one value for each block, however many copies there are.
+    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "items")]
+    copies = (F.count("*") / len(parts)).cast("int").alias("copies")
+    found = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "digest").agg(F.max("n_words").alias("n_words"), copies, *merged)
+    return found.select("doc_id", "n_words", "hit_words", "items", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("col")
 
 
 def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

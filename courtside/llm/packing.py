@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.llm.texts import documents
+from courtside.llm.texts import column, documents
 from courtside.llm.tokens import encode, read_ranks
 from courtside.runtime import ship_package
 
@@ -124,7 +124,7 @@ def pack_documents(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
     names = [f"keep_{i}" for i in range(len(keep))]
-    kept = docs.select(*[docs[c].alias(n) for c, n in zip(keep, names)], docs["text"].alias("whole_text"))
+    kept = docs.select(*[column(c).alias(n) for c, n in zip(keep, names)], F.col("text").alias("whole_text"))
     added = spark.createDataFrame([], PIECES).toArrow().schema
 
     def batch_of(placed: list[tuple[Piece, int, int]]) -> pa.RecordBatch:

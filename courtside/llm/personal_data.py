@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.spans import SPANS, count_of, span, spans_text
+from courtside.llm.spans import SPANS, count_of, overlap_test, span, spans_text
 from courtside.llm.texts import documents, map_texts
 from courtside.sources.storage import fresh_folder
 
@@ -118,11 +118,11 @@ def votes_on(text: str, kind: int, match: re.Match) -> tuple[list[int], int]:
 
 def candidate_spans(text: str, known: list[dict[str, int]]) -> tuple[list[dict[str, int]], list[int]]:
     """Candidates free of the ``known`` spans, with votes and features packed into one number each."""
-    spans, keys = [], []
+    spans, keys, taken = [], [], overlap_test(known)
     patterns = [(4, NUMBER), (5, NAME)] + ([(6, DISGUISED)] if "(at)" in text or "[at]" in text else [])
     for kind, pattern in patterns:
         for m in pattern.finditer(text):
-            if all(m.end() <= k["start"] or k["end"] <= m.start() for k in known):
+            if not taken(*m.span()):
                 votes, bits = votes_on(text, kind, m)
                 spans.append(span(m.start(), kind, m.end()))
                 keys.append(bits << 8 | sum(v << 2 * i for i, v in enumerate(votes)))

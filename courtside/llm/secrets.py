@@ -14,8 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.spans import SPANS, count_of, span, spans_text
-from courtside.llm.texts import documents, map_texts
+from courtside.llm.spans import SPANS, count_of, overlap_test, span, spans_text
+from courtside.llm.texts import documents, map_texts, numbered_columns
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
@@ -72,6 +72,7 @@ def novel_spans(text: str, known: list[dict[str, int]], least_share: float = 0.7
     """
     lowered = text.lower()
     found: dict[int, dict[str, int]] = {}
+    taken = overlap_test(known)
     if any(word in lowered for word in CUE_WORDS):
         for cue in CUE.finditer(text):
             # Strings are looked for in the text itself, so that one is never seen cut off.
@@ -79,8 +80,7 @@ def novel_spans(text: str, known: list[dict[str, int]], least_share: float = 0.7
                 if m.start() > cue.end() + REACH or m.start() in found:
                     break
                 mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                free = all(m.end() <= k["start"] or k["end"] <= m.start() for k in known)
-                if mixed and free and marginal_bytes(text, *m.span()) > least_share * len(m[0]):
+                if mixed and not taken(*m.span()) and marginal_bytes(text, *m.span()) > least_share * len(m[0]):
                     found[m.start()] = span(m.start(), 3, m.end())
     return list(found.values())
 
@@ -119,11 +119,13 @@ def redact(text: str, mask: str = "[secret]") -> str:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All rows, with the secrets in ``text`` masked and ``n_chars`` counted anew; null texts stay."""
-    columns = docs.columns
-    masked = map_texts(docs, lambda texts: {"_masked": list(map(redact, texts))}, "_masked string", tuple(columns))
-    changed = F.col("text").isNotNull() & (F.col("_masked") != F.col("text"))
-    new = {"text": F.when(changed, F.col("_masked")).otherwise(F.col("text"))}
+    masked = lambda texts: {"masked": list(map(redact, texts))}
+    found, names = numbered_columns(docs, masked, "masked string", docs.columns)
+    columns = {c: F.col(n) for n, c in names.items()}
+    changed = columns["text"].isNotNull() & (F.col("masked") != columns["text"])
+    new = {"text": F.col("masked")}
     if "n_chars" in columns:
-        size = F.length("_masked").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(changed, size).otherwise(F.col("n_chars"))
-    return masked.withColumns(new).select(columns)
+        new["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[
+        (F.when(changed, new[c]).otherwise(old) if c in new else old).alias(c) for c, old in columns.items()
+    ])

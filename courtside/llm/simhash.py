@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import bounded_sample, documents, map_texts
+from courtside.llm.texts import bounded_sample, column, documents, map_texts
 from courtside.operators.graph import connected_components
 from courtside.sources.storage import fresh_folder
 
@@ -207,4 +207,4 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Rows that share a ``doc_id`` are one document. Rows with a null ``doc_id`` stay.
     """
     copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*map(column, docs.columns))

@@ -20,6 +20,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def column(name: str) -> Column:
+    """The column of that very name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A stable fold number of each row, from the CRC-32 of its key written as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
@@ -37,12 +42,12 @@ def chunks(texts: Sequence[str], limit: int = CHUNK_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
-def _numbered(docs: DataFrame, fn: Callable, schema: str, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+def numbered_columns(docs: DataFrame, fn: Callable, schema: str, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
     """The rows with ``keep`` under numbered names beside the new columns, and those names' originals."""
     spark = docs.sparkSession
     ship_package(spark)
     names = {f"keep_{i}": c for i, c in enumerate(keep)}
-    kept = docs.select(*[docs[c].alias(n) for n, c in names.items()], docs["text"].alias("whole_text"))
+    kept = docs.select(*[column(c).alias(n) for n, c in names.items()], F.col("text").alias("whole_text"))
     added = spark.createDataFrame([], schema).toArrow().schema
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +75,7 @@ def map_texts(
     column of ``schema``. It runs inside the scan's tasks, so nothing is shuffled, and
     each call sees about ``CHUNK_CHARS`` characters, so memory follows the longest text.
     """
-    found, names = _numbered(docs, fn, schema, keep)
+    found, names = numbered_columns(docs, fn, schema, keep)
     return found.withColumnsRenamed(names)
 
 
@@ -81,7 +86,7 @@ def filter_texts(
 
     Columns of ``docs`` may have the same names as the computed ones.
     """
-    found, names = _numbered(docs, fn, schema, docs.columns)
+    found, names = numbered_columns(docs, fn, schema, docs.columns)
     return found.where(condition).select(*[F.col(n).alias(c) for n, c in names.items()])
 
 

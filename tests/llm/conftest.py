@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_0 string, score double, shard long"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_0 string, score double, shard long, masked string, `a.b` int"
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def odd_docs(spark):
         (5, "one two three", "en", None, 13), (5, "one two three", "en", None, 13), (6, long_text, "en", "a", len(long_text)),
         (None, "the row has no id but a text", "en", "b", 28),
     ]
-    return spark.createDataFrame([(*r, "x", 0.5, 9) for r in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(*r, "x", 0.5, 9, "y", 1) for r in rows], SCHEMA).repartition(3)
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from courtside.llm import packing, training_order
+from courtside.llm import packing, tokens, training_order
 from courtside.llm.tokens import encode, read_ranks
 
 
@@ -24,6 +24,21 @@ def test_ids_equal_those_of_the_tokenizer_file(ranks):
         assert encode(ranks, text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_runs_of_blanks_have_ids(ranks):
+    run, size = " " * 1_200_000, 1_200_000
+    one, word = encode(ranks, " ").tolist(), encode(ranks, " a").tolist()
+    assert encode(ranks, run).tolist() == encode(ranks, " " * 300_000).tolist() * 4
+    assert encode(ranks, f"a{run}a").tolist()[-len(word) :] == word
+    assert len(encode(ranks, f"{run}<|endoftext|>")) == len(encode(ranks, run)) + 1 and len(one) == 1
+
+
+def test_long_runs_are_cut_like_short_ones(ranks, monkeypatch):
+    texts = ["a" + " " * 9 + "b", " " * 9, "a\n\n \n\n\n \nb" + "\t" * 8 + "1", " " * 7 + "<|endoftext|>" + " " * 7 + "."]
+    expected = [encode(ranks, t).tolist() for t in texts]
+    monkeypatch.setattr(tokens, "LONGEST_RUN", 5)
+    assert [encode(ranks, t).tolist() for t in texts] == expected
+
+
 def test_windows_are_near_equal_and_within_capacity():
     sizes = np.random.default_rng(1).integers(1, 513, 500)
     windows = packing.share_out(sizes, 2048)
