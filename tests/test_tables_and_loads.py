@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators.games import clean_games, current_rows
+from courtside.operators.games import clean_games, current_rows, latest_delivery_rows
 from courtside.sources import games_table
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 
@@ -50,15 +51,40 @@ def test_incremental_load_replaces_redelivered_files_and_is_idempotent(spark, tm
     assert len(got) == 2
 
 
-def test_incremental_load_restarts_after_a_lost_partition(spark, tmp_folder):
+@pytest.mark.parametrize("earlier", [[], FIRST])
+def test_a_load_stopped_before_its_commit_leaves_no_trace(spark, tmp_folder, earlier):
     table = os.path.join(tmp_folder, "games")
     landing = spark.createDataFrame(FIRST + SECOND + THIRD, RAW_GAMES_SCHEMA)
-    games_table.load_new_deliveries(spark, spark.createDataFrame(FIRST, RAW_GAMES_SCHEMA), table)
-    # A stopped run: the january partition never got written, december holds an old delivery.
+    games_table.load_new_deliveries(spark, spark.createDataFrame(earlier, RAW_GAMES_SCHEMA), table)
+    before = rows_of(games_table.read_loaded_games(spark, table))
+    committed = set(os.listdir(os.path.join(table, "deliveries"))) if earlier else set()
+    games_table.load_new_deliveries(spark, landing, table)
+    # As if the run had stopped while it listed its deliveries: rows are there, the marker is not.
+    (stopped,) = set(os.listdir(os.path.join(table, "deliveries"))) - committed
+    os.remove(os.path.join(table, "deliveries", stopped, "_SUCCESS"))
+    assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), before)
     assert games_table.load_new_deliveries(spark, landing, table) == 2
     assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST + SECOND + THIRD))
 
 
+def test_a_league_folder_of_digits_stays_text(spark, tmp_folder):
+    table = os.path.join(tmp_folder, "games")
+    rows = [(*r[:11], r[11].replace("la/", "007/"), r[12]) for r in FIRST + SECOND]
+    for part in (rows[:3], rows):
+        games_table.load_new_deliveries(spark, spark.createDataFrame(part, RAW_GAMES_SCHEMA), table)
+    assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, rows))
+
+
+def test_raw_deliveries_in_any_order_give_the_latest_rows(spark, tmp_folder):
+    everything = spark.createDataFrame(FIRST + SECOND + THIRD, RAW_GAMES_SCHEMA)
+    for name, order in (("rising", (FIRST, SECOND, SECOND, THIRD)), ("mixed", (SECOND, FIRST, THIRD))):
+        table = os.path.join(tmp_folder, name)
+        for part in order:
+            games_table.load_deliveries(spark, spark.createDataFrame(part, RAW_GAMES_SCHEMA), table)
+        got = rows_of(games_table.read_deliveries(spark, table, RAW_GAMES_SCHEMA))
+        assert same_rows(got, rows_of(latest_delivery_rows(everything)))
+
+
 def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_folder):
     table = os.path.join(tmp_folder, "games")
     games_table.load_new_deliveries(spark, spark.createDataFrame(SECOND, RAW_GAMES_SCHEMA), table)
