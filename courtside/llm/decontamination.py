@@ -163,13 +163,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks, the documents are scanned once for each, and a row's results are merged. Repeated rows
     all come out.
     """
+    indexes = list(map(docs.sparkSession.sparkContext.broadcast, benchmark_indexes(benchmark)))
+    if len(indexes) == 1:
+        return map_texts(docs, lambda t: indexes[0].value.scan(t), PASSAGES)
     texts = docs.select("doc_id", "text", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
-    parts = []
-    for index in benchmark_indexes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        parts.append(map_texts(texts, lambda t, shared=shared: shared.value.scan(t), PASSAGES, ("doc_id", "digest")))
-    if len(parts) == 1:
-        return parts[0].drop("digest")
+    parts = [
+        map_texts(texts, lambda t, shared=shared: shared.value.scan(t), PASSAGES, ("doc_id", "digest"))
+        for shared in indexes
+    ]
     # Equal rows have equal results, so a set holds one value for each block, however many copies there are.
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "items")]
     copies = (F.count("*") / len(parts)).cast("int").alias("copies")
