@@ -5,6 +5,8 @@ near duplicates. Distances between whole fingerprints crowd around 32 bits, wher
 inequality prunes little. So the trees index each half of the fingerprint: two fingerprints
 within ``max_distance`` bits are within half of that in one of their halves. A small search
 radius lets a tree send most fingerprints to one shard and only a few across a boundary.
+Each boundary adds visitors, so the shuffled shards are large, and every shard is split
+further by a tree of its own in the memory of its task.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -112,18 +115,39 @@ def link_shard(prints: np.ndarray, home: np.ndarray, max_distance: int, cells: i
     return root
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 3, shard_rows: int = 1_000, sample_rows: int = 50_000) -> DataFrame:
+def shard_links(
+    prints: np.ndarray, half: np.ndarray, home: np.ndarray, max_distance: int, block_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Linked rows of a shard and the rows they link to, searched in blocks of about ``block_rows`` home rows."""
+    own = half[home]
+    tree = grow_tree(own, max(1, len(own) // block_rows), count(), np.random.default_rng(7))
+    found = [np.zeros((2, 0), np.int64)]
+    for _, rows, inside in visit(tree, half, np.arange(len(half)), home, max_distance // 2):
+        root = link_shard(prints[rows], inside, max_distance)
+        linked = root != np.arange(len(root))
+        found.append(np.stack([rows[linked], rows[root[linked]]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def fingerprint_links(
+    prints: DataFrame,
+    max_distance: int = 3,
+    shard_rows: int = 10_000,
+    block_rows: int = 1_000,
+    sample_rows: int = 50_000,
+) -> DataFrame:
     """Links ``(u, v)`` that connect all fingerprints within ``max_distance`` bits.
 
     ``prints`` has distinct ``fingerprint`` values, each with a unique ``node``. Every group
-    linked in a shard comes out as links to its smallest node, not as all its pairs. The trees
-    grow from at most ``sample_rows`` fingerprints; that bound affects only how even shards are.
+    linked in a block comes out as links to its smallest node, not as all its pairs. The shared trees
+    grow from at most ``sample_rows`` fingerprints. That bound affects only the size of the shards,
+    and a larger shard is split into more blocks.
     """
     spark = prints.sparkSession
     total = prints.count()
     sample = bounded_sample(prints.select("fingerprint"), "fingerprint", sample_rows).toPandas()
     known = np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
-    numbers, rng = iter(range(1 << 40)), np.random.default_rng(7)
+    numbers, rng = count(), np.random.default_rng(7)
     leaves = max(1, total // shard_rows)
     trees = [grow_tree((known >> np.uint64(s)).astype(np.uint32), leaves, numbers, rng) for s in HALVES]
     shared = spark.sparkContext.broadcast(trees)
@@ -146,18 +170,19 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, shard_rows: int
                 # Of two shards that share a boundary, only the later one gets visitors.
                 use = leaf >= own_leaf[rows]
                 yield pd.DataFrame({
-                    "shard": leaf[use], "fingerprint": values[rows[use]], "node": nodes[rows[use]], "home": home[use],
+                    "shard": leaf[use], "half": half[rows[use]].astype(np.int64), "fingerprint": values[rows[use]],
+                    "node": nodes[rows[use]], "home": home[use],
                 })
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node")
-        nodes = frame["node"].to_numpy()
-        root = link_shard(frame["fingerprint"].to_numpy(np.int64).view(np.uint64), frame["home"].to_numpy(), max_distance)
-        linked = root != np.arange(len(root))
-        return pd.DataFrame({"u": nodes[linked], "v": nodes[root[linked]]})
+        nodes, values = frame["node"].to_numpy(), frame["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        half = frame["half"].to_numpy().astype(np.uint32)
+        u, v = shard_links(values, half, frame["home"].to_numpy(), max_distance, block_rows)
+        return pd.DataFrame({"u": nodes[u], "v": nodes[v]})
 
     routed = prints.select("fingerprint", "node").mapInPandas(
-        route, "shard long, fingerprint long, node long, home boolean"
+        route, "shard long, half long, fingerprint long, node long, home boolean"
     )
     return routed.groupBy("shard").applyInPandas(link, "u long, v long")
 
