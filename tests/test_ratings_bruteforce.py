@@ -117,6 +117,23 @@ def test_elo_matches_sequential_replay(spark):
         assert got[t][1] == g and got[t][0] == pytest.approx(r, abs=1e-9)
 
 
+def test_elo_is_the_same_in_any_number_of_eras(spark):
+    rows = [
+        (f"{dt.date(year, month, 1 + n):%a %b %d %Y}", "7:00p", f"{league}{n}", 90 + n, f"{league}{(n + month) % 4}", 91,
+         None, None, 1, "Hall", None, f"{league}/{year}/{month}.csv", dt.datetime(2024, 1, 1))
+        for year in (2019, 2020, 2022) for month in (1, 2, 9, 11) for league in "ab" for n in range(4) if month % 4
+    ]
+    # One stray game joins the two leagues, and one team plays in the first year only.
+    for day, visitor, home in (("Fri Mar 06 2020", "a1", "b2"), ("Sat Jan 05 2019", "once", "a1")):
+        rows.append((day, "7:00p", visitor, 80, home, 99, None, None, 1, "Hall", None, "x.csv", dt.datetime(2024, 1, 1)))
+    raw = spark.createDataFrame(rows, RAW_GAMES_SCHEMA)
+    expected = _python_elo(rows)
+    for step_games in (1, 1_000):
+        got = {t: (r, g) for t, r, g in rows_of(ratings.elo_ratings(spark, raw, step_games))}
+        assert got == {t: (pytest.approx(r, abs=1e-9), g) for t, (r, g) in expected.items()}
+    assert rows_of(ratings.elo_ratings(spark, raw.limit(0))) == []
+
+
 def test_pagerank_matches_dense_power_iteration(spark, raw):
     got = dict(rows_of(ratings.win_graph_pagerank(spark, raw)))
     games = [r for r in _raw_rows() if None not in (r[2], r[3], r[4], r[5]) and r[2] != r[4] and r[3] != r[5]]
