@@ -4,6 +4,7 @@ Beside the fixed patterns, any long string that stands shortly after a sensitive
 candidate. It counts as a secret if it is incompressible where it stands: its marginal size is
 what zstandard needs for the text around it with the string, less what it needs without,
 given a dictionary of common identifiers. Names and paths are cheap there, random keys are not.
+A string may be of any length, have parts joined by dots, and go on over the following lines.
 """
 
 from __future__ import annotations
@@ -31,7 +32,16 @@ CUE = re.compile(
 )
 CUE_WORDS = ("auth", "bearer", "credential", "private", "signature", "passphrase", "pwd", "secret", "token", "key")
 REACH = 40
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,200}(?![A-Za-z0-9+/_=-])")
+# The letter of an escaped line break is not part of the string after it.
+START = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nr])|(?<=\\[nr]))[A-Za-z0-9+/_-]{16}")
+STRING = re.compile(r"[A-Za-z0-9+/_-]+(?:\.\.?[A-Za-z0-9+/_-]+)*(?:==?(?![A-Za-z0-9+/_=-]))?")
+# The end of a line, also one written as an escape or between the quoted parts of a string in code.
+BREAK = r"""(?:(?:\\[rn])*["']?[ \t]*[+\\]?[ \t]*\r?\n[ \t]*["']?|(?:\\[rn])+)"""
+NEXT_LINE = re.compile(rf"""{BREAK}([A-Za-z0-9+/_-]+={{0,2}})(?=[ \t]*(?:[\r\n"'\\;,)]|\Z))""")
+# Words and names, as opposed to a piece of a key.
+NAMES = re.compile(r"(?:[-+/_]|(?:[A-Z]?[a-z]{2,}+)+[0-9]*+|[A-Z]++[0-9]*+|[a-z0-9]\b|[0-9]++)+")
+# Characters of a string that are judged at once.
+PIECE = 200
 # What code and configuration usually hold beside credentials.
 IDENTIFIERS = " ".join(
     f"{a}{sep}{b}"
@@ -45,13 +55,6 @@ _compress = zstandard.ZstdCompressor(
 _HEX_ONLY = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
 
-def marginal_bytes(text: str, start: int, end: int, around: int = 200) -> int:
-    """Compressed bytes that ``text[start:end]`` adds to the text around it."""
-    before, after = text[max(0, start - around) : start], text[end : end + around]
-    whole, rest = (x.encode("utf-8", "surrogatepass") for x in (after + before + text[start:end], after + before))
-    return len(_compress(whole)) - len(_compress(rest))
-
-
 def pattern_spans(text: str) -> list[dict[str, int]]:
     """Matches of the fixed patterns; those too short for their kind are dropped."""
     found = []
@@ -65,24 +68,56 @@ def pattern_spans(text: str) -> list[dict[str, int]]:
     return found
 
 
+def string_end(text: str, start: int) -> int:
+    """Where the string that begins at ``start`` ends, with the lines that continue it.
+
+    A following line belongs to it if it holds nothing else and does not read like names. After
+    two lines of equal length, a shorter last one may read like anything.
+    """
+    end = STRING.match(text, start).end()
+    width, wrapped = end - start, False
+    while line := NEXT_LINE.match(text, end):
+        size = len(line[1])
+        if NAMES.fullmatch(line[1]) and not (wrapped and size <= width):
+            break
+        wrapped, width, end = size == width, size, line.end(1)
+    return end
+
+
+def is_novel(text: str, start: int, end: int, least_share: float, around: int = 200) -> bool:
+    """Whether the string adds over ``least_share`` of its length to the compressed text around it.
+
+    Any long string compresses somewhat, so it is judged in equal pieces, and one novel piece is enough.
+    """
+    if not re.search(r"[^0-9A-Fa-f\s]", text[start:end]):
+        least_share *= 4 / 6  # A hexadecimal digit holds 4 bits, another character of a key 6.
+    count = -(-(end - start) // PIECE)
+    cuts = [start + (end - start) * i // count for i in range(count + 1)]
+    rest = (text[end : end + around] + text[max(0, start - around) : start]).encode("utf-8", "surrogatepass")
+    alone = len(_compress(rest))
+    return any(len(_compress(rest + text[a:b].encode())) - alone > least_share * (b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def novel_spans(text: str, known: list[dict[str, int]], least_share: float = 0.7) -> list[dict[str, int]]:
-    """Strings near a sensitive word whose marginal size is over ``least_share`` of their length.
+    """Strings near a sensitive word that are novel where they stand (see :func:`is_novel`).
 
-    They must mix digits and letters, and overlap none of the ``known`` spans.
+    They must mix digits and letters, and reach beyond each of the ``known`` spans.
     """
     lowered = text.lower()
-    found: dict[int, dict[str, int]] = {}
+    found = []
     taken = overlap_test(known)
+    judged = 0
     if any(word in lowered for word in CUE_WORDS):
         for cue in CUE.finditer(text):
-            # Strings are looked for in the text itself, so that one is never seen cut off.
-            for m in STRING.finditer(text, cue.end(), cue.end() + REACH + 201):
-                if m.start() > cue.end() + REACH or m.start() in found:
-                    break
-                mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                if mixed and not taken(*m.span()) and marginal_bytes(text, *m.span()) > least_share * len(m[0]):
-                    found[m.start()] = span(m.start(), 3, m.end())
-    return list(found.values())
+            at = max(judged, cue.end())
+            while m := START.search(text, at, cue.end() + REACH + 16):
+                start, at = m.start(), string_end(text, m.start())
+                judged = at
+                mixed = re.search("[0-9]", text[start:at]) and re.search("[A-Za-z]", text[start:at])
+                # The range from the last character to the first overlaps only spans that hold the whole string.
+                if mixed and not taken(at - 1, start + 1) and is_novel(text, start, at, least_share):
+                    found.append(span(start, 3, at))
+    return found
 
 
 def _both(texts: list[str]) -> dict[str, list]:
