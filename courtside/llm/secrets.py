@@ -26,9 +26,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 
-# Words that announce a credential, each followed by at most this many other characters.
+# Words that announce a credential, each followed by at most REACH other characters. A word may be
+# part of a camel-case name, such as secretKey or APIToken.
+_EDGE = "(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
 CUE = re.compile(
-    r"(?<![a-z])(auth|authorization|bearer|credentials?|private|signature|passphrase|pwd|secret|token|key)(?![a-z])", re.I
+    rf"(?:(?<![A-Za-z])|{_EDGE})"
+    "(?i:auth|authorization|bearer|credentials?|private|signature|passphrase|pwd|secret|token|key)"
+    rf"(?:(?![A-Za-z])|{_EDGE})"
 )
 CUE_WORDS = ("auth", "bearer", "credential", "private", "signature", "passphrase", "pwd", "secret", "token", "key")
 REACH = 40
