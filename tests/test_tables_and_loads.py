@@ -85,6 +85,14 @@ def test_raw_deliveries_in_any_order_give_the_latest_rows(spark, tmp_folder):
         assert same_rows(got, rows_of(latest_delivery_rows(everything)))
 
 
+def test_a_file_that_lands_late_is_loaded(spark, tmp_folder):
+    table = os.path.join(tmp_folder, "games")
+    # The first file's delivery is a month older than what the table holds by then.
+    for landed in (THIRD, THIRD + FIRST):
+        assert games_table.load_new_deliveries(spark, spark.createDataFrame(landed, RAW_GAMES_SCHEMA), table) == 1
+    assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST + THIRD))
+
+
 def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_folder):
     table = os.path.join(tmp_folder, "games")
     games_table.load_new_deliveries(spark, spark.createDataFrame(SECOND, RAW_GAMES_SCHEMA), table)
