@@ -9,7 +9,9 @@ from courtside.llm.quality import fit_quality_model, grade_texts, train_quality_
 from courtside.llm.toxicity import fit_toxicity_model, score_toxicity, train_toxicity_model
 
 # Invented languages: words drawn from small syllable sets.
-SYLLABLES = {"xx": ["ba", "lo", "mi", "tor"], "yy": ["schu", "eck", "ung", "pf"]}
+SYLLABLES = {
+    "xx": ["ba", "lo", "mi", "tor"], "yy": ["schu", "eck", "ung", "pf"], "zz": ["ba", "lo", "ne", "ski"],
+}
 
 
 def _text(rng, lang, words=60):
@@ -27,6 +29,16 @@ def test_language_is_learned_and_unknown_scripts_are_rejected():
     assert ((found["score"] >= 0) & (found["score"] <= 1)).all()
 
 
+def test_a_language_without_labels_is_rejected_and_two_known_ones_are_not():
+    rng = np.random.default_rng(5)
+    langs = [("xx", "yy")[i % 2] for i in range(300)]
+    model = train_language_model([_text(rng, lang) for lang in langs], langs)
+    foreign = [_text(rng, "zz") for _ in range(50)]
+    both = [f"{_text(rng, 'xx', 30)} {_text(rng, 'yy', 30)}" for _ in range(50)]
+    assert model.predict(foreign)["rejected"].all()
+    assert not model.predict([*both, "balo", "schuung"])["rejected"].any()
+
+
 def test_toxic_words_are_found_in_long_texts_and_when_misspelt():
     # The hostile words are made up for this test.
     rng = np.random.default_rng(2)
