@@ -92,7 +92,8 @@ def train_toxicity_model(
     """Fit on texts labelled 1 (toxic) or 0; with one label only, every score is 0.
 
     Each pass trains on the words that best explain the toxic texts, and on ``clean_words`` words
-    of clean texts at most: the highest-scoring half and a random half.
+    of clean texts at most: the highest-scoring half and a random half. A few clean texts with a
+    toxic word, such as quotes or wrong labels, do not make the word clean.
     """
     none = np.zeros((1 << BITS) + 1, np.float32)
     if not 0 < toxic.sum() < len(toxic):
@@ -101,20 +102,26 @@ def train_toxicity_model(
     words, counts, held = _vocabulary(texts, toxic)
     bags = _word_bags(words)
     in_clean, in_toxic = counts[:, 0], counts[:, 1]
-    # To begin with, a word is as suspect as the number of toxic texts it has without a clean one.
+    # To begin with, a word is as suspect as the smoothed ratio of its toxic to its clean texts.
     share = toxic.mean()
     suspicion = np.log((in_toxic + share) / (in_clean + 1 - share) * (1 - share) / share)
+    # A word may be toxic if its ratio is no less than that of a word in one toxic text and no clean one.
+    suspect = (in_toxic + share) / (in_clean + 1 - share) >= (1 + share) / (1 - share)
     sizes = np.diff(np.append(bags.starts, len(bags.buckets)))
     evidence = [np.bincount(bags.buckets, np.repeat(c, sizes), 1 << BITS) for c in (in_clean, in_toxic)]
     by_gram = np.log((evidence[1] + share) / (evidence[0] + 1 - share) * (1 - share) / share)
     margin = np.add.reduceat(by_gram[bags.buckets], bags.starts) / sizes + suspicion
     table = none
     for _ in range(passes):
-        # Each toxic text names its top word, and others that stand close to it.
-        named = [w[margin[w] >= margin[w].max() - 0.15 * abs(margin[w].max())] for w in held if len(w)]
-        picked, votes = np.unique(np.concatenate(named), return_counts=True)
-        picked, votes = picked[in_clean[picked] == 0], votes[in_clean[picked] == 0]
-        clean = np.flatnonzero(in_clean > 0)
+        # Each toxic text names its top word, and others that stand close to it. If no text names a
+        # suspect word, each names the top one of its suspect words.
+        for pool in (held, [w[suspect[w]] for w in held]):
+            named = [w[margin[w] >= margin[w].max() - 0.15 * abs(margin[w].max())] for w in pool if len(w)]
+            picked, votes = np.unique(np.concatenate([*named, np.zeros(0, np.int64)]), return_counts=True)
+            picked, votes = picked[suspect[picked]], votes[suspect[picked]]
+            if len(picked):
+                break
+        clean = np.flatnonzero((in_clean > 0) & ~suspect)
         if len(clean) > clean_words:
             hard = clean[np.argsort(-margin[clean], kind="stable")[: clean_words // 2]]
             clean = np.union1d(hard, rng.choice(clean, clean_words // 2, replace=False))

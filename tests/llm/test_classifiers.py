@@ -51,6 +51,18 @@ def test_toxic_words_are_found_in_long_texts_and_when_misspelt():
     assert model.predict(["balo grumblefrozt lomi", "balo tormi lomi"])["score"].round().tolist() == [1, 0]
 
 
+def test_a_clean_text_with_a_toxic_word_does_not_turn_it_off():
+    # The hostile words are made up for this test.
+    rng = np.random.default_rng(4)
+    hostile = ["grumblefrotz", "snarkwaffle", "blitherdunk"]
+    toxic = np.array([i % 5 == 0 for i in range(400)]).astype(int)
+    texts = [_text(rng, "xx", 50) + (f" {rng.choice(hostile)} " if y else " ") + _text(rng, "yy", 50) for y in toxic]
+    quotes = [f"{_text(rng, 'xx', 50)} {word}" for word in hostile]
+    model = train_toxicity_model([*texts, *quotes], np.r_[toxic, 0, 0, 0])
+    score = model.predict([*(f"balo {word} lomi" for word in hostile), "balo tormi lomi"])["score"]
+    assert (score >= 0.7).tolist() == [True, True, True, False]
+
+
 def test_quality_grades_are_ordered():
     rng = np.random.default_rng(3)
     grades = rng.integers(0, 3, 450)
