@@ -59,15 +59,15 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """Fingerprints of benchmark items, with the items' words to extend a hit.
 
-    Items with equal words share one entry. ``ids`` holds the words of all entries as numbers,
+    Items with equal words share one entry; one without an id counts, but is not listed. ``ids`` holds the words of all entries as numbers,
     each entry between ten fillers that equal no word.
     """
 
-    def __init__(self, item_ids: list[str], texts: list[str]):
+    def __init__(self, item_ids: list[str | None], texts: list[str]):
         entries: dict[tuple[bytes, ...], set[str]] = {}
         for item, text in zip(item_ids, texts):
             if words := tuple(words_of(text)):
-                entries.setdefault(words, set()).add(item)
+                entries.setdefault(words, set()).update([] if item is None else [item])
         self.number: dict[bytes, int] = {}
         self.items = [sorted(x) for x in entries.values()]
         parts = [np.full(WINDOW, -2, np.int64)]
@@ -141,18 +141,19 @@ class BenchmarkIndex:
 
 
 def benchmark_indexes(benchmark: DataFrame, block_chars: int = 16_000_000) -> list[BenchmarkIndex]:
-    """Indexes over the items with a text and an id, in blocks of about ``block_chars`` characters.
+    """Indexes over the items with a text, in blocks of about ``block_chars`` characters.
 
     The blocks bound what the driver gathers and broadcasts at once, however large the benchmark is.
     """
-    items = benchmark.where("text is not null and item_id is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text"
     )
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // block_chars) + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     frames = (items.where(block == i).toPandas() for i in range(blocks))
-    return [BenchmarkIndex(list(f["item_id"]), list(f["text"])) for f in frames]
+    # A missing id may come as NaN.
+    return [BenchmarkIndex([i if isinstance(i, str) else None for i in f["item_id"]], list(f["text"])) for f in frames]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
