@@ -148,6 +148,16 @@ def summary_lines(spark: SparkSession, summary: DataFrame) -> DataFrame:
     return fixed.unionByName(singles).unionByName(others.select("section", "report_no", "line_no", text.alias("line")))
 
 
+def numbered_summary_lines(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """The summary file's non-blank lines: ``line_no, section, report_no, line`` in file order.
+
+    ``report_no`` is null for headings. The lines are numbered without bringing them into one task.
+    """
+    lines = summary_lines(spark, summary).where(F.trim("line") != "").withColumnRenamed("line_no", "place")
+    numbered = number_in_order(lines, [F.col(c) for c in ("section", "report_no", "place")])
+    return numbered.select("line_no", "section", F.expr("nullif(report_no, 0)").alias("report_no"), "line")
+
+
 def write_summary_text(summary: DataFrame, folder: str, mode: str | None = None) -> None:
     """Write the summary as one text file with headings and labels (see :func:`summary_lines`).
 
@@ -260,8 +270,9 @@ def summary_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the summary file of the archive and return its lines in file order."""
     folder = fresh_folder(spark, "summary")
     games = clean_games(raw_games(spark, tables_dir)).checkpoint()
-    write_summary_text(season_summary(games, build_reports(games, materialize=True)), folder)
-    return read_summary_text(spark, folder)
+    summary = season_summary(games, build_reports(games, materialize=True)).checkpoint()
+    write_summary_text(summary, folder)
+    return numbered_summary_lines(spark, summary)
 
 
 def write_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 
 from courtside.operators.games import clean_games
 from courtside.plans.calendar_checks import rest_effect_on_results, season_completeness
-from courtside.plans.publish import LABELS, build_reports, read_summary_text, season_summary, write_summary_text
+from courtside.plans.publish import (
+    LABELS, build_reports, numbered_summary_lines, read_summary_text, season_summary, write_summary_text,
+)
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import day, rows_of
 
@@ -61,6 +63,15 @@ def test_summary_file_has_headings_and_labels_in_order(spark, raw, tmp_folder):
     assert [r[1] for r in lines] == sorted(r[1] for r in lines)
 
 
+def test_summary_lines_are_numbered_as_in_the_file(spark, tmp_folder):
+    rows = [(1, 6, i, f"team: {i}") for i in range(1, 300)] + [(1, 1, 1, "team: 1"), (3, 12, 1, "a\nb")]
+    summary = spark.createDataFrame(rows, "section int, report_no int, line_no int, line string")
+    write_summary_text(summary, f"{tmp_folder}/summary")
+    numbered = numbered_summary_lines(spark, summary)
+    assert sorted(rows_of(numbered), key=lambda r: r[0]) == sorted(rows_of(read_summary_text(spark, f"{tmp_folder}/summary")), key=lambda r: r[0])
+    assert [f.dataType.simpleString() for f in numbered.schema] == ["bigint", "int", "int", "string"]
+
+
 def test_text_edges(spark):
     from courtside.functions import folded_name, parse_game_date, parse_start_seconds
 
