@@ -49,6 +49,11 @@ def _parts(ranks: bytes, text: str) -> Iterator[list[int]]:
     yield encoding.encode_ordinary(text[at:])
 
 
+def encode_plain(ranks: bytes, text: str) -> np.ndarray:
+    """Token ids of a text in which ``<|endoftext|>`` is plain text like any other."""
+    return np.array([token for part in _parts(ranks, text) for token in part], np.int64)
+
+
 def encode(ranks: bytes, text: str) -> np.ndarray:
     """Token ids of a text. The text ``<|endoftext|>`` becomes the one id after the last rank."""
     ids: list[int] = []
