@@ -16,6 +16,7 @@ from courtside.functions.parsing import (
     file_season,
     folded_name,
     league_file_prefix,
+    league_season,
     parse_game_date,
     parse_start_seconds,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "folded_name",
     "int_div",
     "league_file_prefix",
+    "league_season",
     "mean_clock",
     "mean_seconds_floor",
     "month_start",

@@ -57,10 +57,12 @@ def parse_start_seconds(text: Column | str) -> Column:
 def folded_name(name: Column | str) -> Column:
     """A name without outer white space and with case folded, to match it with other spellings.
 
-    Lower-casing alone keeps ß apart from SS, and the final sigma from the other one.
+    Upper-casing first brings letters together that differ only in lower case, such as ß and ss, or ſ and s.
+    The dotless ı is no form of i, so a private character takes its place meanwhile.
     """
-    lowered = F.lower(F.regexp_replace(_col(name), r"(?U)^\s+|\s+\z", ""))
-    return F.replace(F.translate(lowered, "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    trimmed = F.regexp_replace(_col(name), r"(?U)^\s+|\s+\z", "")
+    raised = F.replace(F.upper(F.translate(trimmed, "ı", "\ue000")), F.lit("ẞ"), F.lit("SS"))
+    return F.translate(F.lower(raised), "ς\ue000", "σı")
 
 
 def league_file_prefix(source_file: Column | str) -> Column:
@@ -68,6 +70,11 @@ def league_file_prefix(source_file: Column | str) -> Column:
     return F.split_part(_col(source_file), F.lit("/"), F.lit(1))
 
 
+def league_season(source_file: Column | str) -> Column:
+    """The league and season folders of a delivered file path: its text before the second slash."""
+    return F.substring_index(_col(source_file), "/", 2)
+
+
 def file_season(source_file: Column | str) -> Column:
     """The season folder (``1995-96``) of a delivered file path."""
     return F.split_part(_col(source_file), F.lit("/"), F.lit(2))

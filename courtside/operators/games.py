@@ -91,6 +91,15 @@ def latest_delivery_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_rows_with(raw: DataFrame, condition: Column) -> DataFrame:
+    """The :func:`current_rows` that meet ``condition``, for conditions that few rows meet.
+
+    Other rows are read for their file and time of delivery only.
+    """
+    newest = latest_deliveries(raw)
+    return raw.select(*RAW_COLUMNS).where(condition).join(newest, ["source_file", "loaded_at"], "left_semi").distinct()
+
+
 def current_rows(raw: DataFrame) -> DataFrame:
     """Rows of each source file's latest delivery, exact repeats collapsed to one.
 

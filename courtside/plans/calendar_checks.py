@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import file_month_name, file_season, league_file_prefix, parse_game_date, ratio_half_up
+from courtside.functions import (
+    file_month_name,
+    file_season,
+    league_file_prefix,
+    league_season,
+    parse_game_date,
+    ratio_half_up,
+)
 from courtside.operators.games import current_rows, result_rows, team_appearances
 from courtside.sources.tables import leagues, raw_games, seasons, teams
 
@@ -51,10 +58,10 @@ def season_completeness(
 def rest_effect_on_results(raw: DataFrame) -> DataFrame:
     """Results by the rest days of the home and the visiting team before the game.
 
-    A team's rest is looked up among its distinct dates of play, so games on one day share it.
+    A team's rest is looked up among its distinct dates of play in a season of one league, so games on one day share it.
     """
     games = result_rows(current_rows(raw)).select(
-        parse_game_date("date").alias("date"), file_season("source_file").alias("season"),
+        parse_game_date("date").alias("date"), league_season("source_file").alias("season"),
         "visitor_team", "visitor_points", "home_team", "home_points",
     ).where(F.col("date").isNotNull())
     dates = team_appearances(games, extra=("season",), shared=("date",)).select("season", "team", "date").distinct()

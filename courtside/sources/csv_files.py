@@ -108,3 +108,34 @@ def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
     )
     return _restore_empty_strings(df)
+
+
+# In history files, this character and the next one stand for a line break, or for the character itself.
+_BREAK_MARK = "\u0002"
+_MARKED = ((_BREAK_MARK, "2"), ("\n", "n"), ("\r", "r"))
+
+
+def write_history(raw: DataFrame, folder: str, files: int | None = None, mode: str | None = None) -> None:
+    """Write game rows as CSV files in which every row is one line, so that tasks can share a large file.
+
+    Line breaks inside fields are marked. ``files`` asks for that many files; otherwise each task writes one.
+    """
+    rows = raw.select(*[f.name for f in GAME_FILE_SCHEMA.fields])
+    for plain, code in _MARKED:
+        rows = rows.withColumns({
+            f.name: F.replace(f.name, F.lit(plain), F.lit(_BREAK_MARK + code))
+            for f in GAME_FILE_SCHEMA.fields if f.dataType.typeName() == "string"
+        })
+    rows = rows.repartition(files) if files else rows
+    rows.write.mode(mode or "errorifexists").options(**_CSV_OPTIONS).option("header", True).csv(folder)
+
+
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`write_history` wrote, from any number of files; Spark splits the large ones."""
+    rows = read_game_files(spark, folder, multi_line=False)
+    for plain, code in reversed(_MARKED):
+        rows = rows.withColumns({
+            f.name: F.replace(f.name, F.lit(_BREAK_MARK + code), F.lit(plain))
+            for f in GAME_FILE_SCHEMA.fields if f.dataType.typeName() == "string"
+        })
+    return rows

@@ -17,6 +17,9 @@ from courtside.plans import (
     attendance_sql,
     cleaning,
     cleaning_sql,
+    facts,
+    history,
+    history_sql,
     integrity,
     integrity_sql,
     publish,
@@ -116,6 +119,8 @@ CASES = {
     "game_phase_labels": (integrity.game_phase_labels_job, integrity_sql.GAME_PHASE_LABELS_SQL, None),
     "connected_team_groups": (ratings.connected_team_groups_job, ratings_sql.CONNECTED_TEAM_GROUPS_SQL, None),
     "strength_of_schedule": (ratings.strength_of_schedule_job, ratings_sql.STRENGTH_OF_SCHEDULE_SQL, None),
+    "game_row_history": (history.game_row_history_job, history_sql.GAME_ROW_HISTORY_SQL, None),
+    "games_fact_table": (facts.games_fact_table_job, history_sql.GAMES_FACT_TABLE_SQL, None),
     "run_all_reports": (publish.run_all_reports_job, publish_sql.RUN_ALL_REPORTS_SQL, ORDERED),
     "write_report_csv": (publish.write_report_csv_job, publish_sql.WRITE_REPORT_CSV_SQL, ORDERED),
 }
