@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import bounded_sample, column, documents, map_texts
+from courtside.llm.texts import bounded_sample, documents, map_texts, numbered_columns
 from courtside.operators.graph import connected_components
 from courtside.sources.storage import fresh_folder
 
@@ -187,6 +187,10 @@ def fingerprint_links(
     return routed.groupBy("shard").applyInPandas(link, "u long, v long")
 
 
+def prints_of(texts: list[str], shingle_words: int = 3) -> dict[str, np.ndarray]:
+    return {"simhash": np.array([fingerprint(t, shingle_words) for t in texts], np.int64)}
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
@@ -200,10 +204,7 @@ def near_duplicates(
     spark = docs.sparkSession
     path = fresh_folder(spark, "fingerprints")
 
-    def prints_of(texts: list[str]) -> dict[str, np.ndarray]:
-        return {"simhash": np.array([fingerprint(t, shingle_words) for t in texts], np.int64)}
-
-    map_texts(docs, prints_of, "simhash long", keep).write.parquet(path)
+    map_texts(docs, partial(prints_of, shingle_words=shingle_words), "simhash long", keep).write.parquet(path)
     marked = spark.read.parquet(path)
     classes_path = fresh_folder(spark, "fingerprint-classes")
     marked.where("doc_id is not null").groupBy(F.col("simhash").alias("fingerprint")).agg(
@@ -226,10 +227,21 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group stays: the one with the smallest ``doc_id``.
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str, max_distance: int = 3) -> DataFrame:
+    """One row of each near-duplicate group stays: the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document. Rows with a null ``doc_id`` stay.
+    Rows are told apart by a number that is stored with them. So a group keeps exactly one row, whether its rows are repeated,
+    share a ``doc_id`` with other texts, or have none (these come last).
     """
-    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*map(column, docs.columns))
+    path, classes_path = fresh_folder(spark, "fingerprinted-rows"), fresh_folder(spark, "fingerprint-classes")
+    found, names = numbered_columns(docs, prints_of, "simhash long", docs.columns)
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    doc_id = F.col(next(n for n, c in names.items() if c == "doc_id"))
+    first = F.min(F.struct(doc_id.isNull().alias("without_id"), doc_id.alias("doc_id"), "row")).alias("first")
+    rows.groupBy(F.col("simhash").alias("fingerprint")).agg(first).withColumn("node", F.col("first.row")).write.parquet(classes_path)
+    classes = spark.read.parquet(classes_path)
+    groups = connected_components(spark, fingerprint_links(classes, max_distance))
+    grouped = classes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    kept = rows.join(grouped.select("first.row"), "row", "left_semi")
+    return kept.select(*[F.col(n).alias(c) for n, c in names.items()])
