@@ -31,16 +31,19 @@ from courtside.sources.storage import fresh_folder
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Texts are turned into matrix blocks about this many characters at a time.
-PACK_CHARS = 4_000_000
+PACK_CHARS = 2_000_000
 # Stands for the row count of the commonest shingles, which is not taken.
 COMMON = 2**31 - 1
+PACKED = ["part", "keys", "sizes", "counts", "hashes", "held"]
+PACKED_TYPES = [pa.int64(), *[pa.binary()] * 5]
+PACKED_SCHEMA = "part long, keys binary, sizes binary, counts binary, hashes binary, held binary"
 
 
 class WordHashes(dict):
     """The hash of every word asked for lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 100_000:
             self.clear()
         found = self[word] = xxhash.xxh64_intdigest(word)
         return found
@@ -79,8 +82,34 @@ def runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def packed(parts: np.ndarray, keys: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, held: np.ndarray) -> pa.Table:
+    """One row for each part of the matrix: keys and sizes of its rows, how many shingles of each, and these.
+
+    The shingles come sorted by row. ``held`` has the number of rows that hold each one, or nothing before that is known.
+    """
+    order = np.argsort(parts, kind="stable")
+    parts, keys, sizes, hashes = (x[order] for x in (parts, keys, sizes, hashes))
+    held = held[order] if len(held) else held
+    found = []
+    starts = runs(parts)
+    for a, b in zip(starts, [*starts[1:], len(parts)]):
+        first = a + runs(keys[a:b])
+        columns = keys[first], sizes[first], np.diff([*first, b]).astype(np.int32), hashes[a:b], held[a:b]
+        found.append([int(parts[a]), *(x.tobytes() for x in columns)])
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*found), PACKED_TYPES)] if found else [pa.array([], t) for t in PACKED_TYPES], PACKED)
+
+
+def unpacked(part: pa.Table) -> list[np.ndarray]:
+    """``keys, sizes, hashes, held`` of all shingles in a part of the matrix."""
+    keys, sizes, counts, hashes, held = (
+        np.frombuffer(b"".join(part[name].to_pylist()), kind)
+        for name, kind in zip(PACKED[1:], (np.int64, np.int32, np.int32, np.uint64, np.int32))
+    )
+    return [np.repeat(keys, counts), np.repeat(sizes, counts), hashes, held]
+
+
 def matrix_blocks(docs: DataFrame, blocks: int, common: np.ndarray, words_each: int) -> DataFrame:
-    """The matrix in blocks of columns: rows' keys, sizes, numbers of shingles in the block, and the shingles.
+    """The matrix in blocks of columns, packed.
 
     Columns go to blocks by their hash. Those in ``common`` would fill their block, so they are dealt
     by row instead. A task sends each set once, however many copies it has read.
@@ -102,44 +131,46 @@ def matrix_blocks(docs: DataFrame, blocks: int, common: np.ndarray, words_each:
                 sent.update(rows)
                 keys, sizes = np.array(list(rows), np.int64), np.array([len(r) for r in rows.values()], np.int32)
                 hashes, owner = np.concatenate(list(rows.values())), np.repeat(np.arange(len(rows)), sizes)
-                block = np.where(np.isin(hashes, shared.value), keys[owner].astype(np.uint64), hashes) % np.uint64(blocks)
-                order = np.argsort(block, kind="stable")
-                block, hashes, owner = block[order], hashes[order], owner[order]
-                starts = runs(block)
-                packed = []
-                for a, b in zip(starts, [*starts[1:], len(block)]):
-                    first = a + runs(owner[a:b])
-                    own, counts = owner[first], np.diff([*first, b]).astype(np.int32)
-                    packed.append([int(block[a]), *(x.tobytes() for x in (keys[own], sizes[own], counts, hashes[a:b]))])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*packed), [pa.int64(), *[pa.binary()] * 4])],
-                    ["block", "keys", "sizes", "counts", "hashes"],
-                )
-
-    return docs.select("text").mapInArrow(pack, "block long, keys binary, sizes binary, counts binary, hashes binary")
-
-
-def shared_shingles(block: pa.Table, common: np.ndarray) -> pa.Table:
-    """For every row of a block, its shingles that other rows have too, each with its number of rows."""
-    keys, sizes, counts, hashes = (
-        np.frombuffer(b"".join(block[name].to_pylist()), kind)
-        for name, kind in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32), ("hashes", np.uint64))
-    )
-    keys, sizes = np.repeat(keys, counts), np.repeat(sizes, counts)
+                keys, sizes = keys[owner], sizes[owner]
+                block = np.where(np.isin(hashes, shared.value), keys.astype(np.uint64), hashes) % np.uint64(blocks)
+                yield from packed(block, keys, sizes, hashes, np.zeros(0, np.int32)).to_batches()
+
+    return docs.select("text").mapInArrow(pack, PACKED_SCHEMA)
+
+
+def shared_shingles(block: pa.Table, common: np.ndarray, parts: int) -> pa.Table:
+    """The shingles of a block that several rows hold, with the number of rows, dealt into parts by row."""
+    keys, sizes, hashes, _ = unpacked(block)
     order = np.lexsort((keys, hashes))
     # Several tasks may have sent copies of one set.
     order = order[runs(hashes[order], keys[order])]
     keys, sizes, hashes = keys[order], sizes[order], hashes[order]
-    starts = runs(hashes)
-    held = np.diff([*starts, len(hashes)])
-    held = np.where(np.isin(hashes, common), COMMON, np.repeat(held, held))
+    held = np.diff([*runs(hashes), len(hashes)])
+    held = np.where(np.isin(hashes, common), COMMON, np.repeat(held, held)).astype(np.int32)
     use = np.flatnonzero(held > 1)
     use = use[np.argsort(keys[use], kind="stable")]
     keys, sizes, hashes, held = keys[use], sizes[use], hashes[use], held[use]
+    return packed(keys.astype(np.uint64) % np.uint64(parts), keys, sizes, hashes, held)
+
+
+def leading_shingles(part: pa.Table, percent: int) -> pa.Table:
+    """Rows that may be linked: ``key, size``, all ``hashes`` that others share, rarest first, and how many are ``leading``.
+
+    A linked row shares so many of its shingles that one is among its first few, counting those of its own first.
+    """
+    keys, sizes, hashes, held = unpacked(part)
+    order = np.lexsort((hashes, held, keys))
+    keys, sizes, hashes = keys[order], sizes[order].astype(np.int64), hashes[order]
     starts = runs(keys)
-    shingles = pa.StructArray.from_arrays([pa.array(held, pa.int32()), pa.array(hashes.view(np.int64))], ["held", "hash"])
-    lists = pa.ListArray.from_arrays(pa.array([*starts, len(keys)], pa.int32()), shingles)
-    return pa.table({"key": keys[starts], "size": sizes[starts], "shingles": lists})
+    counts = np.diff([*starts, len(keys)])
+    size = sizes[starts]
+    leading = size - (size * percent + 99) // 100 + 1 - (size - counts)
+    use = leading > 0
+    hashes, counts = hashes[np.repeat(use, counts)], counts[use]
+    lists = pa.ListArray.from_arrays(pa.array([0, *np.cumsum(counts)], pa.int32()), pa.array(hashes.view(np.int64)))
+    return pa.table({
+        "key": keys[starts][use], "size": size[use].astype(np.int32), "hashes": lists, "leading": leading[use].astype(np.int32),
+    })
 
 
 def overlap_links(
@@ -252,20 +283,16 @@ def similar_sets(
     often = sampled.select(F.explode("found").alias("hash")).groupBy("hash").count().where(F.col("count") > sample_rows // 100)
     often = often.orderBy(F.desc("count"), "hash").limit(100_000).toPandas()
     common = np.sort(often["hash"].to_numpy(np.int64).view(np.uint64))
-    blocks = matrix_blocks(docs, total // block_shingles + 1, common, words_each)
-    shared = spark.sparkContext.broadcast(common)
-    held = blocks.groupBy("block").applyInArrow(
-        lambda block: shared_shingles(block, shared.value), "key long, size int, shingles array<struct<held:int,hash:long>>"
+    shared, parts = spark.sparkContext.broadcast(common), total // block_shingles + 1
+    held = matrix_blocks(docs, parts, common, words_each).groupBy("part").applyInArrow(
+        lambda block: shared_shingles(block, shared.value, parts), PACKED_SCHEMA
     )
-    rows = held.groupBy("key", "size").agg(F.array_sort(F.flatten(F.collect_list("shingles"))).alias("shingles"))
-    # A linked row shares so many of its shingles that one is among the first ``leading``, its own ones first.
-    own, leading = F.col("size") - F.size("shingles"), F.expr(f"size - (size * {percent} + 99) div 100 + 1").cast("int")
     path = fresh_folder(spark, "shingle-rows")
-    rows.where(own < leading).select(
-        "key", "size", F.col("shingles.hash").alias("hashes"), F.slice("shingles.hash", F.lit(1), leading - own).alias("leading")
+    held.groupBy("part").applyInArrow(
+        lambda part: leading_shingles(part, percent), "key long, size int, hashes array<long>, leading int"
     ).write.parquet(path)
     rows = spark.read.parquet(path)
-    leading = rows.select("key", F.explode("leading").alias("hash"))
+    leading = rows.select("key", F.explode(F.slice("hashes", F.lit(1), F.col("leading"))).alias("hash"))
     hubs = leading.groupBy("hash").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = leading.join(hubs, "hash").where("key != hub").select(F.col("key").alias("u"), F.col("hub").alias("v"))
     groups = connected_components(spark, near).select(F.col("node").alias("key"), F.col("component").alias("group"))
@@ -277,7 +304,7 @@ def similar_texts(
     docs: DataFrame,
     words_each: int = 5,
     percent: int = 80,
-    block_shingles: int = 4_000_000,
+    block_shingles: int = 2_000_000,
     tile_rows: int = 10_000,
     sample_rows: int = 10_000,
     keep: tuple[str, ...] = ("doc_id",),
