@@ -54,14 +54,13 @@ class TokenPairs:
         self.written = [b"%d%c" % (i, mark) for mark in b",|;" for i in range(self.ids)]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids by both vocabularies; none if either one's bytes differ from the text after a space."""
+        """The ids by both vocabularies; none if the pieces don't restore the text after a space (the byte-level ids always do)."""
         none = np.zeros(0, np.int64)
         if not text:
             return none, none
         a, b = encode_plain(self.ranks, " " + text), np.array(self.pieces.encode(text), np.int64)
         whole = (" " + text).encode("utf-8", "surrogatepass")
-        same = all(b"".join(map(t.__getitem__, ids.tolist())) == whole for t, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        return (a, b) if same else (none, none)
+        return (a, b) if b"".join(map(self.b_bytes.__getitem__, b.tolist())) == whole else (none, none)
 
     def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The group that each token is in, and the number of groups."""
@@ -83,9 +82,11 @@ class TokenPairs:
     @staticmethod
     def links(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Linked pairs of ids, and how often each is linked; a pair may come from several groups."""
-        (a, a_times), (b, b_times) = (
-            np.unique(group << ID_BITS | ids, return_counts=True) for group, ids in ((in_a, a), (in_b, b))
-        )
+        a, b = in_a << ID_BITS | a, in_b << ID_BITS | b
+        a_times, b_times = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        if np.bincount(in_a, minlength=n) @ np.bincount(in_b, minlength=n) > 4 * (len(a) + len(b)):
+            # In long groups, equal ids are taken together.
+            (a, a_times), (b, b_times) = (np.unique(x, return_counts=True) for x in (a, b))
         b_counts = np.bincount(b >> ID_BITS, minlength=n)
         each = b_counts[a >> ID_BITS]
         left = np.repeat(np.arange(len(a)), each)
@@ -106,7 +107,7 @@ def postings(pairs: np.ndarray, docs: np.ndarray, times: np.ndarray) -> dict[str
     A plane keeps only its non-empty bytes: the plane's number, the byte's place and its eight bits in one integer.
     Plane 0 has the documents, plane p the p-th binary digit of what is beyond one link each.
     """
-    order = np.argsort(pairs.astype(np.uint64) << np.uint64(16) | docs.astype(np.uint64), kind="stable")
+    order = np.argsort(pairs.astype(np.uint64) << np.uint64(16) | docs.astype(np.uint64))
     pairs, docs, times = pairs[order], docs[order], times[order]
     first = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(docs, prepend=-1)) if len(pairs) else np.zeros(0, np.int64)
     pairs, docs = pairs[first], docs[first]
