@@ -75,6 +75,43 @@ def postponed_games(raw: DataFrame) -> DataFrame:
     return matched.unionByName(unusable, allowMissingColumns=True)
 
 
+CORRECTED_FIELDS = ("start_time", "visitor_points", "home_points", "attendees", "arena")
+
+
+def redelivery_corrections(raw: DataFrame) -> DataFrame:
+    """Every field of a game whose values differ between a delivery of its file and the one before, with both sets of values.
+
+    A row counts as new in its own delivery and as old in the next one, so both sides meet in a single aggregation. Files
+    delivered once are left out before it. Names are shown without outer white space and with case folded.
+    """
+    by_time = Window.partitionBy("source_file").orderBy("loaded_at")
+    deliveries = raw.select("source_file", "loaded_at").distinct().select(
+        "source_file", "loaded_at", F.lag("loaded_at").over(by_time).alias("previous"), F.lead("loaded_at").over(by_time).alias("next"),
+    ).where("previous is not null or next is not null")
+    compared = F.array(
+        F.struct(F.when(F.col("previous").isNotNull(), F.col("loaded_at")).alias("at"), F.lit(True).alias("new")),
+        F.struct(F.col("next").alias("at"), F.lit(False).alias("new")),
+    )
+    rows = raw.join(deliveries, ["source_file", "loaded_at"]).select(
+        "source_file", "date", folded_name("visitor_team").alias("visitor_team"), folded_name("home_team").alias("home_team"),
+        *[F.col(c).cast("string").alias(c) for c in CORRECTED_FIELDS], F.inline(compared),
+    ).where("at is not null")
+    game = ["source_file", "at", "date", "visitor_team", "home_team"]
+    values = rows.groupBy(*game).agg(*[
+        F.collect_set(F.when(F.col("new") == new, F.col(c))).alias(f"{c}_{new}") for c in CORRECTED_FIELDS for new in (False, True)
+    ])
+    fields = F.array(*[
+        F.struct(
+            F.lit(c).alias("field"), F.sort_array(f"{c}_False").alias("old_values"), F.sort_array(f"{c}_True").alias("new_values")
+        ) for c in CORRECTED_FIELDS
+    ])
+    return values.select(*game, F.inline(fields)).where("old_values != new_values").withColumnRenamed("at", "loaded_at")
+
+
+def redelivery_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return redelivery_corrections(raw_games(spark, tables_dir))
+
+
 def postponed_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postponed_games(raw_games(spark, tables_dir))
 
