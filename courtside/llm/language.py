@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm.subwords import Bags, Stream, bags_of, fit_bag_softmax, gram_buckets, softmax, stream_of
-from courtside.llm.texts import bounded_sample, chunks, documents, filter_texts, fold_of, map_texts
+from courtside.llm.texts import chunks, documents, filter_texts, fold_of, map_texts, training_sample
 
 PREDICTION = "lang_pred string, score double, rejected boolean"
 SIZES = range(2, 5)
@@ -146,9 +146,9 @@ def train_language_model(
     return model
 
 
-def fit_language_model(labelled: DataFrame, sample_rows: int = 4_000) -> LanguageModel:
-    """Fit on at most ``sample_rows`` rows of (doc_id, text, lang) with text and language."""
-    rows = bounded_sample(labelled.where("text is not null and lang is not null"), "doc_id", sample_rows)
+def fit_language_model(labelled: DataFrame, sample_rows: int = 4_000, text_bytes: int = 20_000) -> LanguageModel:
+    """Fit on at most ``sample_rows`` rows of (doc_id, text, lang) with a language and a text of at most ``text_bytes``."""
+    rows = training_sample(labelled.where("text is not null and lang is not null"), sample_rows, text_bytes)
     frame = rows.select("text", "lang").toPandas()
     return train_language_model(list(frame["text"]), list(frame["lang"]))
 

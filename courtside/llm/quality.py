@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import bounded_sample, chunks, documents, fold_of, map_texts
+from courtside.llm.texts import chunks, documents, fold_of, map_texts, training_sample
 from courtside.sources.tables import read_table
 
 BITS = 11
@@ -94,9 +94,9 @@ def train_quality_model(texts: list[str], grades: np.ndarray, steps: int = 400,
     return QualityModel(weights.astype(np.float32), np.cumsum(np.r_[free[0], np.exp(free[1:])]))
 
 
-def fit_quality_model(rated: DataFrame, sample_rows: int = 6_000) -> QualityModel:
-    """Fit on at most ``sample_rows`` rows of (doc_id, text, grade) with a text and a grade."""
-    rows = bounded_sample(rated.where("text is not null and grade >= 0"), "doc_id", sample_rows)
+def fit_quality_model(rated: DataFrame, sample_rows: int = 6_000, text_bytes: int = 20_000) -> QualityModel:
+    """Fit on at most ``sample_rows`` rows of (doc_id, text, grade) with a grade and a text of at most ``text_bytes``."""
+    rows = training_sample(rated.where("text is not null and grade >= 0"), sample_rows, text_bytes)
     frame = rows.select("text", F.col("grade").cast("int").alias("grade")).toPandas()
     return train_quality_model(list(frame["text"]), frame["grade"].to_numpy(np.int64))
 

@@ -99,6 +99,11 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     total = rows.count()
     if total <= limit:
         return rows
-    # The cut keeps slightly more rows than asked for, and limit() trims the excess.
-    cut = int(min(1.0, 1.1 * limit / total + 20 / total) * 1_000_000)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < cut).limit(limit)
+    # The cut aims below the limit. So limit(), which may drop any row, acts only where many rows share a key.
+    cut = int(0.9 * limit / total * 1_000_000_000)
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000_000)) < cut).limit(limit)
+
+
+def training_sample(labelled: DataFrame, rows: int, text_bytes: int) -> DataFrame:
+    """A :func:`bounded_sample` of texts of at most ``text_bytes`` each, so what the Spark driver trains on has a fixed size."""
+    return bounded_sample(labelled.where(F.octet_length("text") <= text_bytes), "doc_id", rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.subwords import BOUNDARY, Bags, Stream, bags_of, fit_bag_softmax, gram_buckets, stream_of
-from courtside.llm.texts import bounded_sample, chunks, documents, fold_of, map_texts
+from courtside.llm.texts import chunks, documents, fold_of, map_texts, training_sample
 from courtside.sources.tables import read_table
 
 SIZES = range(3, 7)
@@ -152,9 +152,9 @@ def _calibrated(model: ToxicityModel, top: np.ndarray, toxic: np.ndarray) -> Tox
     return model
 
 
-def fit_toxicity_model(labelled: DataFrame, sample_rows: int = 6_000) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` rows of (doc_id, text, toxic) with a 0 or 1 label."""
-    rows = bounded_sample(labelled.where("text is not null and toxic in (0, 1)"), "doc_id", sample_rows)
+def fit_toxicity_model(labelled: DataFrame, sample_rows: int = 6_000, text_bytes: int = 20_000) -> ToxicityModel:
+    """Fit on at most ``sample_rows`` rows of (doc_id, text, toxic) with a 0 or 1 label and a text of at most ``text_bytes``."""
+    rows = training_sample(labelled.where("text is not null and toxic in (0, 1)"), sample_rows, text_bytes)
     frame = rows.select("text", "toxic").toPandas()
     return train_toxicity_model(list(frame["text"]), frame["toxic"].to_numpy(np.int64))
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from courtside.llm.language import fit_language_model, identify_languages, keep_known_languages, train_language_model
 from courtside.llm.quality import fit_quality_model, grade_texts, train_quality_model
+from courtside.llm.texts import training_sample
 from courtside.llm.toxicity import fit_toxicity_model, score_toxicity, train_toxicity_model
 
 # Invented languages: words drawn from small syllable sets.
@@ -89,3 +90,10 @@ def test_language_stage_keeps_columns_and_drops_texts_without_letters(spark, odd
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 5, 5, 6]
     assert keep_known_languages(spark, no_docs, "").count() == 0
+
+
+def test_training_rows_are_bounded_in_number_and_size_and_stay_the_same(spark):
+    rows = spark.range(5_000).selectExpr("id as doc_id", "repeat('é', cast(id % 100 as int)) as text")
+    picked = [{r.doc_id for r in training_sample(rows.repartition(n, "text"), 300, 100).collect()} for n in (3, 7)]
+    assert picked[0] == picked[1] and 200 < len(picked[0]) <= 300
+    assert all(doc_id % 100 <= 50 for doc_id in picked[0])
