@@ -93,6 +93,15 @@ def test_a_file_that_lands_late_is_loaded(spark, tmp_folder):
     assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST + THIRD))
 
 
+def test_a_delivery_that_lands_in_parts_is_completed(spark, tmp_folder):
+    table = os.path.join(tmp_folder, "games")
+    for landed, loaded in ((FIRST[:1], 1), (FIRST, 1), (FIRST, 0), (FIRST + SECOND, 1), (FIRST, 0)):
+        assert games_table.load_new_deliveries(spark, spark.createDataFrame(landed, RAW_GAMES_SCHEMA), table) == loaded
+        if landed == FIRST and loaded:
+            assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST))
+    assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST + SECOND))
+
+
 def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_folder):
     table = os.path.join(tmp_folder, "games")
     games_table.load_new_deliveries(spark, spark.createDataFrame(SECOND, RAW_GAMES_SCHEMA), table)
