@@ -10,20 +10,29 @@ every run of their length is compared.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import documents, filter_texts, map_texts
+from courtside.llm.texts import documents, filter_texts, map_texts, numbered_columns
+from courtside.sources.storage import fresh_folder
 from courtside.sources.tables import read_table
 
 PASSAGES = "n_words long, hit_words array<int>, items array<string>"
 WINDOW = 10
 GRAM = 5
 NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
+# A larger benchmark is joined instead of being indexed in memory.
+INDEX_CHARS = 16_000_000
+RUNS = "n_words long, runs array<struct<size int, gram long, at int, near binary>>"
+# All words that a window around a fingerprint can have, counted from the fingerprint's first.
+AROUND = np.arange(GRAM - WINDOW, WINDOW)
+BITMAP_BITS = 2**27
 # Digits, lower-cased letters and all of UTF-8 beyond ASCII stay; the rest separates words.
 _WORDS = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256)).lower()
 
@@ -140,43 +149,118 @@ class BenchmarkIndex:
         }
 
 
-def benchmark_indexes(benchmark: DataFrame, block_chars: int = 16_000_000) -> list[BenchmarkIndex]:
-    """Indexes over the items with a text, in blocks of about ``block_chars`` characters.
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
 
-    The blocks bound what the driver gathers and broadcasts at once, however large the benchmark is.
+
+def benchmark_index(benchmark: DataFrame, most_chars: int) -> BenchmarkIndex | None:
+    """An index over the items with a text, or none if these have over ``most_chars`` characters."""
+    items = benchmark_items(benchmark)
+    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > most_chars:
+        return None
+    found = items.toPandas()
+    # A missing id may come as NaN.
+    return BenchmarkIndex([i if isinstance(i, str) else None for i in found["item_id"]], list(found["text"]))
+
+
+def marked_runs(texts: list[str], sizes: list[int] | None = None, known: np.ndarray | None = None) -> dict[str, list]:
+    """The number of words of each text, and its fingerprints with the words around them (``RUNS``).
+
+    ``sizes`` has the window sizes to look for; without it, each text is a benchmark item and has one size.
+    ``known`` is a bitmap of hashes; fingerprints that it lacks are left out.
     """
-    items = benchmark.where("text is not null").select(
-        F.col("item_id").cast("string").alias("item_id"), "text"
+    counts, runs = [], []
+    for text in texts:
+        words = words_of(text)
+        ids = np.full(len(words) + 2 * WINDOW, -1, np.int64)
+        ids[WINDOW:-WINDOW] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
+        own = []
+        for size in sizes or {min(len(words), WINDOW)} - {0}:
+            hashes = run_hashes(ids, GRAM if size == WINDOW else size)
+            at = winnow(hashes) if size == WINDOW else np.flatnonzero(hashes != NEVER)
+            if known is not None:
+                bit = hashes[at] & np.uint64(BITMAP_BITS - 1)
+                at = at[known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
+            near = ids[at[:, None] + AROUND]
+            own += [
+                {"size": size, "gram": gram, "at": first, "near": context.tobytes()}
+                for gram, first, context in zip(hashes[at].view(np.int64).tolist(), (at - WINDOW).tolist(), near)
+            ]
+        counts.append(len(words))
+        runs.append(own)
+    return {"n_words": counts, "runs": runs}
+
+
+def extend_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``row, first, size, item_id`` for every item window that a joined pair of fingerprints lies in."""
+    for frame in frames:
+        near, other = (
+            np.frombuffer(b"".join(frame[c]), np.int64).reshape(-1, len(AROUND)) for c in ("near", "item_near")
+        )
+        same, size = (near == other) & (near >= 0), frame["size"].to_numpy()
+        for before in range(WINDOW - GRAM + 1):
+            start = WINDOW - GRAM - before
+            # A short item is one window, which starts at its fingerprint.
+            for width in np.unique(size) if before == 0 else [WINDOW]:
+                whole = (size == width) & same[:, start : start + width].all(axis=1)
+                found = frame.loc[whole, ["row", "at", "size", "item_id"]]
+                yield found.assign(at=found["at"] - before).rename(columns={"at": "first"})
+
+
+def joined_windows(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """Shared windows for a benchmark of any size, by a join of both sides' fingerprints.
+
+    Returns the stored documents, each with a ``row`` number, ``n_words`` and the ``keep`` columns under
+    numbered names; the windows ``row, first, size, item_id``; and the names' originals. A bitmap of
+    fixed size spares the documents' fingerprints that no item has from the shuffle.
+    """
+    spark = docs.sparkSession
+    items_path, docs_path = fresh_folder(spark, "benchmark-runs"), fresh_folder(spark, "document-runs")
+    runs = map_texts(benchmark_items(benchmark), marked_runs, RUNS, ("item_id",)).select("item_id", F.inline("runs"))
+    # Repetitive items have the same surroundings many times.
+    runs.select("item_id", "size", "gram", F.col("near").alias("item_near")).distinct().write.parquet(items_path)
+    items = spark.read.parquet(items_path)
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    bit = F.col("gram").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
+    parts = items.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    known = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for part in parts.toLocalIterator():
+        own = np.frombuffer(part["bits"], np.uint8)
+        known[(part["part"] - 1) * len(own) :][: len(own)] = own
+    shared = spark.sparkContext.broadcast(known)
+    marked, names = numbered_columns(docs, lambda texts: marked_runs(texts, sizes or [WINDOW], shared.value), RUNS, keep)
+    marked.withColumn("row", F.monotonically_increasing_id()).write.parquet(docs_path)
+    rows = spark.read.parquet(docs_path)
+    pairs = rows.select("row", F.inline("runs")).join(items, ["size", "gram"])
+    windows = pairs.select("row", "at", "size", "near", "item_near", "item_id").mapInPandas(
+        extend_runs, "row long, first int, size int, item_id string"
     )
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(size // block_chars) + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    frames = (items.where(block == i).toPandas() for i in range(blocks))
-    # A missing id may come as NaN.
-    return [BenchmarkIndex([i if isinstance(i, str) else None for i in f["item_id"]], list(f["text"])) for f in frames]
+    return rows.drop("runs"), windows, names
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, most_chars: int = INDEX_CHARS) -> DataFrame:
     """``doc_id, n_words, hit_words, items`` for every row of ``docs``.
 
     ``hit_words`` has the numbers of the words inside shared windows, ``items`` the sorted ids (as
-    text) of the items that share one. A null text has no words. If the benchmark takes several
-    blocks, the documents are scanned once for each, and a row's results are merged. Repeated rows
-    all come out.
+    text) of the items that share one. A null text has no words. Repeated rows all come out.
+    A benchmark of up to ``most_chars`` characters is looked up in memory, in one scan without a
+    shuffle. A larger one is joined by its fingerprints, with the same result.
     """
-    indexes = list(map(docs.sparkSession.sparkContext.broadcast, benchmark_indexes(benchmark)))
-    if len(indexes) == 1:
-        return map_texts(docs, lambda t: indexes[0].value.scan(t), PASSAGES)
-    texts = docs.select("doc_id", "text", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
-    parts = [
-        map_texts(texts, lambda t, shared=shared: shared.value.scan(t), PASSAGES, ("doc_id", "digest"))
-        for shared in indexes
-    ]
-    # Equal rows have equal results, so a set holds one value for each block, however many copies there are.
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "items")]
-    copies = (F.count("*") / len(parts)).cast("int").alias("copies")
-    found = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "digest").agg(F.max("n_words").alias("n_words"), copies, *merged)
-    return found.select("doc_id", "n_words", "hit_words", "items", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("col")
+    index = benchmark_index(benchmark, most_chars)
+    if index:
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        return map_texts(docs, lambda texts: shared.value.scan(texts), PASSAGES)
+    rows, windows, names = joined_windows(docs, benchmark, ["doc_id"])
+    words = F.collect_set(F.sequence("first", F.col("first") + F.col("size") - 1))
+    found = windows.groupBy("row").agg(
+        F.array_sort(F.array_distinct(F.flatten(words))).alias("hit_words"), F.array_sort(F.collect_set("item_id")).alias("items")
+    )
+    return rows.join(found, "row", "left").select(
+        *[F.col(n).alias(c) for n, c in names.items()],
+        "n_words",
+        F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
 
 
 def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,9 +276,12 @@ def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str, most_chars: int = INDEX_CHARS) -> DataFrame:
     """The rows that share no window with the benchmark, unchanged."""
-    for index in benchmark_indexes(read_table(spark, tables_dir, "benchmark")):
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    index = benchmark_index(benchmark, most_chars)
+    if index:
         shared = spark.sparkContext.broadcast(index)
-        docs = filter_texts(docs, lambda texts, shared=shared: shared.value.scan(texts), PASSAGES, "size(hit_words) = 0")
-    return docs
+        return filter_texts(docs, lambda texts: shared.value.scan(texts), PASSAGES, "size(hit_words) = 0")
+    rows, windows, names = joined_windows(docs, benchmark, docs.columns)
+    return rows.join(windows, "row", "left_anti").select(*[F.col(n).alias(c) for n, c in names.items()])

@@ -98,21 +98,23 @@ def host_verdicts(rows: DataFrame, host: str = "source", most_failures: float =
 
 
 def apply_host_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id``, the document measures, the host's rate, and ``kept`` for every row.
+    """``doc_id``, the document measures, ``base_failed``, ``failed`` and ``kept`` for every row.
 
-    ``kept`` is false if ``base_failed``, else the verdict on the host; documents without a host
-    stand on their own. The measures are written once to the shared work folder, since the
-    hosts and the documents both need them.
+    ``kept`` is false if ``base_failed``, else the verdict on the host; a document without a host
+    is judged by its own ``failed``. The measures are written once to the shared work folder, since the
+    hosts and the documents both need them. Only condemned hosts are joined back, from a stored table
+    whose size Spark knows, so a host with very many documents need not be shuffled to one task.
     """
     spark = docs.sparkSession
-    path = fresh_folder(spark, "rule-measures")
+    path, condemned_path = fresh_folder(spark, "rule-measures"), fresh_folder(spark, "condemned-hosts")
     document_rules(docs, ("doc_id", host)).write.parquet(path)
     measured = spark.read.parquet(path)
-    joined = measured.join(host_verdicts(measured, host), host, "left")
-    kept = ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))
+    host_verdicts(measured, host).where("not host_kept").select(host, "host_kept").write.parquet(condemned_path)
+    joined = measured.join(spark.read.parquet(condemned_path), host, "left")
+    own = F.when(F.col(host).isNull(), ~F.col("failed")).otherwise(F.coalesce("host_kept", F.lit(True)))
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        kept.alias("kept"), "failed", "host_rate",
+        (~F.col("base_failed") & own).alias("kept"), "failed",
     )
 
 

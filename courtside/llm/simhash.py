@@ -5,8 +5,8 @@ near duplicates. Distances between whole fingerprints crowd around 32 bits, wher
 inequality prunes little. So the trees index each half of the fingerprint: two fingerprints
 within ``max_distance`` bits are within half of that in one of their halves. A small search
 radius lets a tree send most fingerprints to one shard and only a few across a boundary.
-Each boundary adds visitors, so the shuffled shards are large, and every shard is split
-further by a tree of its own in the memory of its task.
+Each boundary adds visitors, so the shuffled shards are large and grow with the
+data, though more slowly, and every shard is split further by a tree of its own in the memory of its task.
 """
 
 from __future__ import annotations
@@ -129,6 +129,11 @@ def shard_links(
     return tuple(np.concatenate(found, axis=1))
 
 
+def shard_count(total: int, shard_rows: int) -> int:
+    """Shards for ``total`` fingerprints: of ``shard_rows`` each, and from some 350,000 fingerprints on of more, up to 1,000,000."""
+    return max(1, total // max(shard_rows, min(1_000_000, int(2 * total ** (2 / 3)))))
+
+
 def fingerprint_links(
     prints: DataFrame,
     max_distance: int = 3,
@@ -148,7 +153,7 @@ def fingerprint_links(
     sample = bounded_sample(prints.select("fingerprint"), "fingerprint", sample_rows).toPandas()
     known = np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
     numbers, rng = count(), np.random.default_rng(7)
-    leaves = max(1, total // shard_rows)
+    leaves = shard_count(total, shard_rows)
     trees = [grow_tree((known >> np.uint64(s)).astype(np.uint32), leaves, numbers, rng) for s in HALVES]
     shared = spark.sparkContext.broadcast(trees)
     reach = max_distance // 2

@@ -91,6 +91,8 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: i
         for part in parts:
             for doc_id, text in zip(part.column("doc_id"), part.column("text")):
                 ids = np.append(encode(shared.value, text.as_py() or ""), end_id)
+                if ids.max() > 65_535:
+                    raise ValueError("the vocabulary has ids that do not fit into 16 bits")
                 waiting.append(ids.astype("<u2"))
                 names.append(doc_id.as_py())
                 size += len(ids)
@@ -102,8 +104,13 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: i
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, SEQUENCES)
 
 
-def write_training_order(sequences: DataFrame, path: str, key: int, rows: int = 8192) -> int:
-    """Write ``sequences`` to ``path`` by slot, ``rows`` to a shard; returns their number.
+def rows_per_shard(size: int, most_shards: int = 50_000) -> int:
+    """Sequences to a shard: 8192, doubled until ``size`` sequences take at most ``most_shards`` shards."""
+    return max(8192, 1 << (max(1, -(-size // most_shards)) - 1).bit_length())
+
+
+def write_training_order(sequences: DataFrame, path: str, key: int, rows: int | None = None) -> int:
+    """Write ``sequences`` to ``path`` by slot, ``rows`` (or :func:`rows_per_shard`) to a shard; returns their number.
 
     ``sequences`` should be stored, since it is read twice: to count the sequences of each task, which
     gives everyone its number, and to deal them out. Shards are partition folders ``shard=n``.
@@ -111,6 +118,7 @@ def write_training_order(sequences: DataFrame, path: str, key: int, rows: int =
     counts = {r["task"]: r["count"] for r in sequences.groupBy("task").count().collect()}
     before = dict(zip(sorted(counts), np.cumsum([0, *(counts[t] for t in sorted(counts))]).tolist()))
     size = sum(counts.values())
+    rows = rows or rows_per_shard(size)
 
     @F.pandas_udf("long")
     def slot_of(task: pd.Series, nth: pd.Series) -> pd.Series:
@@ -125,7 +133,7 @@ def write_training_order(sequences: DataFrame, path: str, key: int, rows: int =
 
 
 def read_training_order(spark: SparkSession, path: str, slot: int = 0, rows: int = 8192) -> DataFrame:
-    """The sequences from ``slot`` on; shards before it are not opened."""
+    """The sequences from ``slot`` on, with ``rows`` as written to a shard; shards before it are not opened."""
     schema = "slot long, doc_ids array<long>, n_tokens long, tokens binary, shard long"
     return spark.read.schema(schema).parquet(path).where((F.col("shard") >= slot // rows) & (F.col("slot") >= slot))
 

@@ -70,6 +70,11 @@ def test_slots_are_a_permutation_that_can_be_undone(size):
     assert training_order.permuted(slots, size, key=3, back=True).tolist() == list(range(size))
 
 
+@pytest.mark.parametrize(("size", "rows"), [(0, 8192), (50_000 * 8192, 8192), (50_000 * 8192 + 1, 16_384), (12_500_000_000, 262_144)])
+def test_shards_grow_instead_of_becoming_too_many(size, rows):
+    assert training_order.rows_per_shard(size) == rows
+
+
 def test_training_order_keeps_all_ids_and_can_resume(spark, ranks, odd_docs, no_docs, tmp_folder):
     stored = training_order.token_sequences(odd_docs, ranks, length=64).persist()
     size = training_order.write_training_order(stored, f"{tmp_folder}/order", key=5, rows=100)
