@@ -13,11 +13,10 @@ from courtside.functions import (
     file_month_name,
     file_season,
     league_file_prefix,
-    league_season,
     parse_game_date,
     ratio_half_up,
 )
-from courtside.operators.games import current_rows, result_rows, team_appearances
+from courtside.operators.games import current_rows, current_rows_by_season, result_rows
 from courtside.sources.tables import leagues, raw_games, seasons, teams
 
 
@@ -58,26 +57,28 @@ def season_completeness(
 def rest_effect_on_results(raw: DataFrame) -> DataFrame:
     """Results by the rest days of the home and the visiting team before the game.
 
-    A team's rest is looked up among its distinct dates of play in a season of one league, so games on one day share it.
+    A team's rest counts from its latest earlier date of play in a season of one league, so games on one day share it.
+    The games are exchanged once, by league season; both teams' rest is then found and paired in place.
     """
-    games = result_rows(current_rows(raw)).select(
-        parse_game_date("date").alias("date"), league_season("source_file").alias("season"),
-        "visitor_team", "visitor_points", "home_team", "home_points",
-    ).where(F.col("date").isNotNull())
-    dates = team_appearances(games, extra=("season",), shared=("date",)).select("season", "team", "date").distinct()
-    before = F.lag("date").over(Window.partitionBy("season", "team").orderBy("date"))
-    days = F.date_diff("date", before) - 1
-    rest = dates.select(
-        "season", "team", "date",
-        F.when(days.isNull(), "first").when(days >= 3, "3+").otherwise(days.cast("string")).alias("rest"),
+    games = result_rows(current_rows_by_season(raw)).select(
+        "league_season", F.monotonically_increasing_id().alias("game"), F.unix_date(parse_game_date("date")).alias("day"),
+        "home_team", "visitor_team", (F.col("home_points") - F.col("visitor_points")).alias("margin"),
+    ).where(F.col("day").isNotNull())
+    sides = games.select(
+        "league_season", "game", "day", "margin", F.posexplode(F.array("home_team", "visitor_team")).alias("away", "team")
+    )
+    earlier = Window.partitionBy("league_season", "team").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    days = F.col("day") - F.max("day").over(earlier) - 1
+    rest = F.when(days.isNull(), "first").when(days >= 3, "3+").otherwise(days.cast("string"))
+    rested = sides.withColumn("rest", rest).groupBy("league_season", "game").agg(
+        F.max(F.when(F.col("away") == 0, F.col("rest"))).alias("home_rest"),
+        F.max(F.when(F.col("away") == 1, F.col("rest"))).alias("visitor_rest"),
+        F.max("margin").alias("margin"),
     )
-    home = rest.withColumnsRenamed({"team": "home_team", "rest": "home_rest"})
-    visitor = rest.withColumnsRenamed({"team": "visitor_team", "rest": "visitor_rest"})
-    rested = games.join(home, ["season", "home_team", "date"]).join(visitor, ["season", "visitor_team", "date"])
     totals = rested.groupBy("home_rest", "visitor_rest").agg(
         F.count("*").alias("games"),
-        F.count_if(F.col("home_points") > F.col("visitor_points")).alias("home_wins"),
-        F.avg(F.col("home_points") - F.col("visitor_points")).alias("mean_home_margin"),
+        F.count_if(F.col("margin") > 0).alias("home_wins"),
+        F.avg("margin").alias("mean_home_margin"),
     )
     return totals.select(
         "home_rest", "visitor_rest", "games", "home_wins",
