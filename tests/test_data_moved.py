@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
+from courtside.plans.models import attendance_forecast
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
 
@@ -26,3 +27,12 @@ def test_rest_effect_exchanges_the_games_once(spark):
     # One exchange brings league seasons together, the other adds up the few groups of the result.
     assert _plan(found).count("Exchange hashpartitioning") == 2
     assert sum(r[2] for r in rows_of(found)) == 5
+
+
+def test_attendance_forecast_stores_games_in_columns(spark):
+    rows = _season("2021-22", "Tue Oct") + _season("2022-23", "Tue Oct") + _season("2023-24", "Tue Oct")
+    venues = spark.range(1).selectExpr("'Hall' arena", "500 capacity")
+    teams = spark.range(1).selectExpr("'A' team_name", "'Hall' home_arena")
+    found = attendance_forecast(spark.createDataFrame(rows, RAW_GAMES_SCHEMA), venues, teams)
+    assert "ExistingRDD" not in _plan(found)
+    assert found.count() == 5
