@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
-from courtside.plans.models import attendance_forecast
+from courtside.plans.models import attendance_forecast, home_win_model
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
 
@@ -36,3 +36,10 @@ def test_attendance_forecast_stores_games_in_columns(spark):
     found = attendance_forecast(spark.createDataFrame(rows, RAW_GAMES_SCHEMA), venues, teams)
     assert "ExistingRDD" not in _plan(found)
     assert found.count() == 5
+
+
+def test_home_win_model_stores_games_in_columns(spark):
+    rows = _season("2018-19", "Tue Oct", 82) + _season("2019-20", "Tue Oct", 82) + _season("2020-21", "Tue Oct")
+    found = home_win_model(spark.createDataFrame(rows, RAW_GAMES_SCHEMA))
+    assert "ExistingRDD" not in _plan(found)
+    assert found.count() == 5
