@@ -134,6 +134,26 @@ def test_elo_is_the_same_in_any_number_of_eras(spark):
     assert rows_of(ratings.elo_ratings(spark, raw.limit(0))) == []
 
 
+def test_groups_and_idle_teams_cost_no_call_of_their_own(spark, monkeypatch):
+    """Pairs of teams that meet nobody else, half of them in the first year only."""
+    rows = [
+        (f"{dt.date(year, 11, 1):%a %b %d %Y}", "7:00p", f"v{n}", 90, f"h{n}", 91, None, None, 1, "Hall", None,
+         f"x/{year}.csv", dt.datetime(2024, 1, 1))
+        for year in (2019, 2020) for n in range(40 if year == 2019 else 20)
+    ]
+    calls, replay = spark.sparkContext.accumulator(0), ratings._replay_elo
+
+    def counted(carried, games):
+        calls.add(1)
+        return replay(carried, games)
+
+    monkeypatch.setattr(ratings, "_replay_elo", counted)
+    monkeypatch.setattr(ratings, "ELO_PARTS", 2)
+    got = {t: (r, g) for t, r, g in rows_of(ratings.elo_ratings(spark, spark.createDataFrame(rows, RAW_GAMES_SCHEMA), 1))}
+    assert got == {t: (pytest.approx(r, abs=1e-9), g) for t, (r, g) in _python_elo(rows).items()}
+    assert 0 < calls.value <= 4
+
+
 def test_pagerank_matches_dense_power_iteration(spark, raw):
     got = dict(rows_of(ratings.win_graph_pagerank(spark, raw)))
     games = [r for r in _raw_rows() if None not in (r[2], r[3], r[4], r[5]) and r[2] != r[4] and r[3] != r[5]]
