@@ -117,6 +117,14 @@ def test_backfill_in_arrival_order_equals_latest_deliveries(spark, tmp_folder):
     assert same_rows(rows_of(games_table.read_loaded_games(spark, table)), _expected(spark, FIRST + SECOND + THIRD))
 
 
+def test_the_number_of_files_does_not_follow_the_league_seasons(spark, tmp_folder):
+    rows = [_row("Wed Dec 1 2021", "Ants", 100, "Bees", 90, f"l{n}/2021-22/december.csv", T1) for n in range(100)]
+    games_table.load_deliveries(spark, spark.createDataFrame(rows, RAW_GAMES_SCHEMA), tmp_folder)
+    written = [name for _, _, names in os.walk(os.path.join(tmp_folder, "rows")) for name in names if name.endswith(".parquet")]
+    assert 0 < len(written) < 50
+    assert same_rows(rows_of(games_table.read_deliveries(spark, tmp_folder, RAW_GAMES_SCHEMA)), rows)
+
+
 def test_games_table_rewrite_replaces_only_its_partitions(spark, tmp_folder):
     path = os.path.join(tmp_folder, "games_table")
     leagues = spark.createDataFrame([(1, "la"), (2, "lb")], "league_id long, file_prefix string")
