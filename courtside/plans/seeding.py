@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import ratio_half_up
 from courtside.operators.games import team_appearances
+from courtside.operators.small_groups import apply_to_small_groups
 from courtside.plans.standings import SEASON_KEYS, regular_season_results
 from courtside.runtime import ship_package
 from courtside.sources.tables import leagues, raw_games, seasons, teams
@@ -65,8 +66,8 @@ def conference_seeding(raw: DataFrame, league_dir: DataFrame, season_dir: DataFr
         by_opponent("wins").alias("wins_over"), by_opponent("games").alias("games_with"),
     )
     directory = team_dir.groupBy("league_id", F.col("team_name").alias("team")).agg(F.min("conference").alias("conference"))
-    return records.join(directory, ["league_id", "team"]).groupBy(*SEASON_KEYS, "conference").applyInPandas(
-        _seed_conference, SEEDS_SCHEMA
+    return apply_to_small_groups(
+        records.join(directory, ["league_id", "team"]), [*SEASON_KEYS, "conference"], _seed_conference, SEEDS_SCHEMA
     )
 
 

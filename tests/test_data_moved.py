@@ -6,6 +6,7 @@ import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.models import attendance_forecast, home_win_model
+from courtside.plans.seeding import conference_seeding
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
 
@@ -43,3 +44,18 @@ def test_home_win_model_stores_games_in_columns(spark):
     found = home_win_model(spark.createDataFrame(rows, RAW_GAMES_SCHEMA))
     assert "ExistingRDD" not in _plan(found)
     assert found.count() == 5
+
+
+def _directories(spark):
+    day = dt.date(2019, 10, 1)
+    return (
+        spark.createDataFrame([(1, "lg")], "league_id long, file_prefix string"),
+        spark.createDataFrame([(1, "2019-20", day, dt.date(2020, 4, 1))], "league_id long, season string, regular_start date, regular_end date"),
+    )
+
+
+def test_conferences_share_calls(spark):
+    teams = spark.createDataFrame([(1, t, None) for t in "ABC"], "league_id long, team_name string, conference string")
+    found = conference_seeding(spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA), *_directories(spark), teams)
+    assert "pmod(xxhash64(league_id" in _plan(found)
+    assert sorted(r.seed for r in found.collect()) == [1, 2, 3]
