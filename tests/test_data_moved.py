@@ -6,6 +6,7 @@ import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.models import attendance_forecast, home_win_model
+from courtside.plans.ratings import massey_ratings
 from courtside.plans.seeding import conference_seeding
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
@@ -59,3 +60,9 @@ def test_conferences_share_calls(spark):
     found = conference_seeding(spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA), *_directories(spark), teams)
     assert "pmod(xxhash64(league_id" in _plan(found)
     assert sorted(r.seed for r in found.collect()) == [1, 2, 3]
+
+
+def test_league_seasons_share_calls_for_ratings(spark):
+    found = massey_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA), *_directories(spark))
+    assert "FlatMapCoGroupsInPandas [part" in _plan(found)
+    assert abs(sum(r.rating for r in found.collect())) < 1e-9
