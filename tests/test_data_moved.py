@@ -7,6 +7,7 @@ import datetime as dt
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.models import attendance_forecast, home_win_model
 from courtside.plans.ratings import massey_ratings
+from courtside.plans.schedule import previous_game_date
 from courtside.plans.seeding import conference_seeding
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
@@ -47,6 +48,12 @@ def test_home_win_model_stores_games_in_columns(spark):
     assert found.count() == 5
 
 
+def test_game_days_are_not_held_before_the_exchange(spark):
+    found = previous_game_date(spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
+    assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
+    assert found.count() == 10
+
+
 def _directories(spark):
     day = dt.date(2019, 10, 1)
     return (
