@@ -6,7 +6,7 @@ import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.models import attendance_forecast, home_win_model
-from courtside.plans.ratings import massey_ratings
+from courtside.plans.ratings import massey_ratings, pregame_ratings
 from courtside.plans.schedule import previous_game_date
 from courtside.plans.seeding import conference_seeding
 from courtside.sources.tables import RAW_GAMES_SCHEMA
@@ -73,3 +73,8 @@ def test_league_seasons_share_calls_for_ratings(spark):
     found = massey_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA), *_directories(spark))
     assert "FlatMapCoGroupsInPandas [part" in _plan(found)
     assert abs(sum(r.rating for r in found.collect())) < 1e-9
+
+
+def test_ratings_reach_their_games_without_a_join(spark):
+    found = pregame_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
+    assert "Join" not in _plan(found) and found.count() == 5
