@@ -8,6 +8,7 @@ from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.models import attendance_forecast, home_win_model
 from courtside.plans.ratings import massey_ratings, pregame_ratings
 from courtside.plans.schedule import previous_game_date
+from courtside.plans.season_reports import file_sums
 from courtside.plans.seeding import conference_seeding
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
@@ -78,3 +79,9 @@ def test_league_seasons_share_calls_for_ratings(spark):
 def test_ratings_reach_their_games_without_a_join(spark):
     found = pregame_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
     assert "Join" not in _plan(found) and found.count() == 5
+
+
+def test_visitors_have_one_sum_for_all_arenas(spark):
+    rows = [(*r[:9], f"Hall {i}", *r[10:]) for i, r in enumerate(_season("2019-20", "Tue Oct"))]
+    sums = file_sums(spark.createDataFrame(rows, RAW_GAMES_SCHEMA)).where("side = 'visitor'").select("team", "arena", "games")
+    assert sorted(rows_of(sums)) == [("A", None, 2), ("B", None, 2), ("C", None, 1)]
