@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from courtside.plans.calendar_checks import rest_effect_on_results
+from courtside.plans.cleaning import dedupe_game_rows
 from courtside.plans.models import attendance_forecast, home_win_model
 from courtside.plans.ratings import massey_ratings, pregame_ratings
 from courtside.plans.schedule import previous_game_date
@@ -85,3 +86,9 @@ def test_visitors_have_one_sum_for_all_arenas(spark):
     rows = [(*r[:9], f"Hall {i}", *r[10:]) for i, r in enumerate(_season("2019-20", "Tue Oct"))]
     sums = file_sums(spark.createDataFrame(rows, RAW_GAMES_SCHEMA)).where("side = 'visitor'").select("team", "arena", "games")
     assert sorted(rows_of(sums)) == [("A", None, 2), ("B", None, 2), ("C", None, 1)]
+
+
+def test_copies_are_counted_after_one_exchange_by_file(spark):
+    found = dedupe_game_rows(spark.createDataFrame(_season("2019-20", "Tue Oct") * 2, RAW_GAMES_SCHEMA))
+    assert _plan(found).count("Exchange") == 1 and "Exchange hashpartitioning(source_file" in _plan(found)
+    assert [r.copies for r in found.collect()] == [2] * 5
