@@ -27,14 +27,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_opponents(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct opponents of every team (rows with two different names)."""
+    """Estimated number of distinct opponents of every team (rows with two different names).
+
+    Rows are brought together by team first, so a task holds the sketches of its own teams only, not of all.
+    """
     rows = raw.where(
         F.col("visitor_team").isNotNull()
         & F.col("home_team").isNotNull()
         & (F.col("visitor_team") != F.col("home_team"))
     ).select("visitor_team", "visitor_points", "home_team", "home_points")
     sides = team_appearances(rows, shared=())
-    return sides.groupBy("team").agg(F.approx_count_distinct("opponent", rsd).alias("opponents_est"))
+    return sides.select("team", "opponent").repartition("team").groupBy("team").agg(F.approx_count_distinct("opponent", rsd).alias("opponents_est"))
 
 
 def approx_median_attendance(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

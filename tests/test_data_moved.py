@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from courtside.plans.approx import approx_distinct_opponents
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.cleaning import dedupe_game_rows
 from courtside.plans.models import attendance_forecast, home_win_model
@@ -92,3 +93,9 @@ def test_copies_are_counted_after_one_exchange_by_file(spark):
     found = dedupe_game_rows(spark.createDataFrame(_season("2019-20", "Tue Oct") * 2, RAW_GAMES_SCHEMA))
     assert _plan(found).count("Exchange") == 1 and "Exchange hashpartitioning(source_file" in _plan(found)
     assert [r.copies for r in found.collect()] == [2] * 5
+
+
+def test_opponents_are_estimated_after_the_exchange(spark):
+    found = approx_distinct_opponents(spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
+    assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
+    assert sorted(rows_of(found)) == [("A", 2), ("B", 2), ("C", 2)]
