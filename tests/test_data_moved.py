@@ -12,6 +12,7 @@ from courtside.plans.ratings import massey_ratings, pregame_ratings
 from courtside.plans.schedule import previous_game_date
 from courtside.plans.season_reports import file_sums
 from courtside.plans.seeding import conference_seeding
+from courtside.sources.games_table import load_deliveries, read_deliveries
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
 
@@ -99,3 +100,18 @@ def test_opponents_are_estimated_after_the_exchange(spark):
     found = approx_distinct_opponents(spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
     assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
     assert sorted(rows_of(found)) == [("A", 2), ("B", 2), ("C", 2)]
+
+
+def test_stored_rows_are_read_without_an_exchange(spark, tmp_folder):
+    first = _season("2019-20", "Tue Oct")
+    again = [(*r[:12], dt.datetime(2024, 2, 1)) for r in first[:4]]
+    load_deliveries(spark, spark.createDataFrame(first, RAW_GAMES_SCHEMA), tmp_folder)
+    load_deliveries(spark, spark.createDataFrame([*first, *again], RAW_GAMES_SCHEMA), tmp_folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = read_deliveries(spark, tmp_folder, RAW_GAMES_SCHEMA)
+        assert "Exchange hashpartitioning" not in _plan(found)
+        assert found.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
