@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.sources.storage import checkpoint_root, committed_folders
+from courtside.sources.storage import checkpoint_root, committed_folders, short_list
 from courtside.sources.tables import GAME_FILE_SCHEMA, RAW_GAMES_SCHEMA
 
 CONTENT = GAME_FILE_SCHEMA.fieldNames()
@@ -35,24 +35,23 @@ def _known(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return newest, max(int(x.partition("=")[2]) for x in loads)
 
 
-def _stored(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
-    """The current versions of the files in ``known``, with the deliveries known of their files."""
-    loads = committed_folders(spark, f"{path}/versions")
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The versions of all loads that count, each with its ``load``."""
+    schema = T.StructType([*VERSIONS_SCHEMA.fields, _LOAD])
+    loads = committed_folders(spark, f"{path}/deliveries")
     if not loads:
-        return spark.createDataFrame([], T.StructType([*VERSIONS_SCHEMA.fields, _TIMES]))
-    rows = spark.read.schema(T.StructType([*VERSIONS_SCHEMA.fields, _LOAD])).option("basePath", f"{path}/versions").parquet(
-        *[f"{path}/versions/{x}" for x in loads]
-    )
-    return rows.join(known, ["source_file", "load"]).drop("load")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/versions").parquet(*[f"{path}/versions/{x}" for x in loads])
 
 
-def row_versions(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+def row_versions(rows: DataFrame) -> DataFrame:
     """One row for each unbroken run of deliveries of a file that hold the same content.
 
-    ``rows`` has content, ``source_file`` and ``held``, a list of deliveries with it; ``deliveries`` has each file's ``times``.
+    ``rows`` has content, ``source_file``, ``held``, a list of deliveries with it, and ``times``, all deliveries of the file.
     """
-    held = rows.groupBy("source_file", *CONTENT).agg(F.array_distinct(F.flatten(F.collect_set("held"))).alias("held"))
-    timed = held.join(deliveries.select("source_file", F.array_sort("times").alias("times")), "source_file")
+    timed = rows.groupBy("source_file", *CONTENT).agg(
+        F.array_distinct(F.flatten(F.collect_set("held"))).alias("held"), F.array_sort(F.first("times")).alias("times")
+    )
     begins = F.filter("times", lambda t, i: F.array_contains("held", t) & (
         (i == 0) | ~F.array_contains("held", F.get("times", i - 1))
     ))
@@ -77,23 +76,34 @@ def load_versions(spark: SparkSession, landing: DataFrame, path: str) -> int:
     ).where(F.size("new") > 0).checkpoint()
     files = pending.count()
     if files:
-        fresh = landing.join(pending.select("source_file", F.explode("new").alias("loaded_at")), ["source_file", "loaded_at"], "left_semi")
+        # Only the time of the new deliveries is read again, and rows are brought together by file once, for all that follows.
+        first, last = pending.select(F.explode("new").alias("t")).agg(F.min("t"), F.max("t")).first()
+        span = F.col("loaded_at").between(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (first, last)])
+        fresh = landing.where(span).join(pending.select("source_file", "new", "times"), "source_file").where(
+            F.array_contains("new", F.col("loaded_at"))
+        )
         # A stored version stands for the deliveries of its time that were known then.
         valid = (lambda t: (t >= F.col("valid_from")) & F.coalesce(t < F.col("valid_to"), F.lit(True)))
-        stored = _stored(spark, path, pending.select("source_file", "load", F.col("before").alias("times")))
-        rows = fresh.select("source_file", *CONTENT, F.array("loaded_at").alias("held")).unionByName(
-            stored.select("source_file", *CONTENT, F.filter("times", valid).alias("held"))
+        again = short_list(pending.where("load is not null").select("source_file", "load", "before", "times"))
+        stored = _stored(spark, path).join(again, ["source_file", "load"])
+        rows = fresh.select("source_file", *CONTENT, F.array("loaded_at").alias("held"), "times").unionByName(
+            stored.select("source_file", *CONTENT, F.filter("before", valid).alias("held"), "times")
         )
         # A load that stopped halfway may have left rows under the next number.
         load = f"load={max([loads, *(int(x.partition('=')[2]) for x in committed_folders(spark, f'{path}/versions'))]) + 1}"
-        row_versions(rows, pending).write.parquet(f"{path}/versions/{load}")
+        row_versions(rows).write.parquet(f"{path}/versions/{load}")
         pending.select("source_file", "times").write.parquet(f"{path}/deliveries/{load}")
     return files
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """All versions: the fields of the row, ``source_file``, ``valid_from`` and ``valid_to`` (null while valid)."""
-    return _stored(spark, path, _known(spark, path)[0]).select(*VERSIONS_SCHEMA.fieldNames())
+    loads = committed_folders(spark, f"{path}/deliveries")
+    if not loads:
+        return spark.createDataFrame([], VERSIONS_SCHEMA)
+    listed = spark.read.schema(_LISTED).option("basePath", f"{path}/deliveries").parquet(*[f"{path}/deliveries/{x}" for x in loads])
+    replaced = listed.select("source_file", "load").join(_known(spark, path)[0], ["source_file", "load"], "left_anti")
+    return _stored(spark, path).join(short_list(replaced), ["source_file", "load"], "left_anti").select(*VERSIONS_SCHEMA.fieldNames())
 
 
 def rows_as_of(versions: DataFrame, moment: str) -> DataFrame:

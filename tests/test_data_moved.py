@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from courtside.plans.approx import approx_distinct_opponents
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.cleaning import dedupe_game_rows
@@ -13,6 +15,7 @@ from courtside.plans.schedule import previous_game_date
 from courtside.plans.season_reports import file_sums
 from courtside.plans.seeding import conference_seeding
 from courtside.sources.games_table import load_deliveries, read_deliveries
+from courtside.sources.history_table import load_versions, read_versions
 from courtside.sources.tables import RAW_GAMES_SCHEMA
 from tests.support import rows_of
 
@@ -79,17 +82,6 @@ def test_league_seasons_share_calls_for_ratings(spark):
     assert abs(sum(r.rating for r in found.collect())) < 1e-9
 
 
-def test_ratings_reach_their_games_without_a_join(spark):
-    found = pregame_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
-    assert "Join" not in _plan(found) and found.count() == 5
-
-
-def test_visitors_have_one_sum_for_all_arenas(spark):
-    rows = [(*r[:9], f"Hall {i}", *r[10:]) for i, r in enumerate(_season("2019-20", "Tue Oct"))]
-    sums = file_sums(spark.createDataFrame(rows, RAW_GAMES_SCHEMA)).where("side = 'visitor'").select("team", "arena", "games")
-    assert sorted(rows_of(sums)) == [("A", None, 2), ("B", None, 2), ("C", None, 1)]
-
-
 def test_copies_are_counted_after_one_exchange_by_file(spark):
     found = dedupe_game_rows(spark.createDataFrame(_season("2019-20", "Tue Oct") * 2, RAW_GAMES_SCHEMA))
     assert _plan(found).count("Exchange") == 1 and "Exchange hashpartitioning(source_file" in _plan(found)
@@ -102,16 +94,30 @@ def test_opponents_are_estimated_after_the_exchange(spark):
     assert sorted(rows_of(found)) == [("A", 2), ("B", 2), ("C", 2)]
 
 
-def test_stored_rows_are_read_without_an_exchange(spark, tmp_folder):
+def test_ratings_reach_their_games_without_a_join(spark):
+    found = pregame_ratings(spark, spark.createDataFrame(_season("2019-20", "Tue Oct"), RAW_GAMES_SCHEMA))
+    assert "Join" not in _plan(found) and found.count() == 5
+
+
+def test_visitors_have_one_sum_for_all_arenas(spark):
+    rows = [(*r[:9], f"Hall {i}", *r[10:]) for i, r in enumerate(_season("2019-20", "Tue Oct"))]
+    sums = file_sums(spark.createDataFrame(rows, RAW_GAMES_SCHEMA)).where("side = 'visitor'").select("team", "arena", "games")
+    assert sorted(rows_of(sums)) == [("A", None, 2), ("B", None, 2), ("C", None, 1)]
+
+
+@pytest.mark.parametrize(("load", "read"), [
+    (load_versions, read_versions), (load_deliveries, lambda spark, path: read_deliveries(spark, path, RAW_GAMES_SCHEMA)),
+])
+def test_stored_rows_are_read_without_an_exchange(spark, tmp_folder, load, read):
     first = _season("2019-20", "Tue Oct")
     again = [(*r[:12], dt.datetime(2024, 2, 1)) for r in first[:4]]
-    load_deliveries(spark, spark.createDataFrame(first, RAW_GAMES_SCHEMA), tmp_folder)
-    load_deliveries(spark, spark.createDataFrame([*first, *again], RAW_GAMES_SCHEMA), tmp_folder)
+    load(spark, spark.createDataFrame(first, RAW_GAMES_SCHEMA), tmp_folder)
+    load(spark, spark.createDataFrame([*first, *again], RAW_GAMES_SCHEMA), tmp_folder)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found = read_deliveries(spark, tmp_folder, RAW_GAMES_SCHEMA)
+        found = read(spark, tmp_folder)
         assert "Exchange hashpartitioning" not in _plan(found)
-        assert found.count() == 4
+        assert found.count() == (5 if load is load_versions else 4)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
