@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from courtside.operators.schedule import game_day_spans, previous_game_dates
 from courtside.plans.approx import approx_distinct_opponents
 from courtside.plans.calendar_checks import rest_effect_on_results
 from courtside.plans.cleaning import dedupe_game_rows
@@ -61,6 +62,15 @@ def test_game_days_are_not_held_before_the_exchange(spark):
     assert found.count() == 10
 
 
+def test_schedule_window_holds_one_row_for_many_game_days(spark):
+    days = [(dt.date(1969, 12, 1) + dt.timedelta(days=i), "A", "home") for i in range(40)]
+    spans = game_day_spans(spark.createDataFrame(days * 2, "date date, team string, side string"))
+    assert spans.count() == 2
+    found = previous_game_dates(spark.createDataFrame(days * 2, "date date, team string, side string"))
+    assert sorted(r.date for r in found.collect()) == [d for d, *_ in days]
+    assert sum(r.gap_days == 1 for r in found.collect()) == 39
+
+
 def _directories(spark):
     day = dt.date(2019, 10, 1)
     return (
