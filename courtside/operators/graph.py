@@ -67,6 +67,28 @@ def connected_components(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     )
 
 
+def next_scores(edges: DataFrame, current: DataFrame, n: int, damping: float) -> DataFrame:
+    """One PageRank round over ``n`` nodes, from the ``node, dangling, score`` rows of the round before.
+
+    The joins are hash joins of exchanged rows: a broadcast would bring the scores to the driver in every round.
+    """
+    # Score held by nodes without outgoing edges, as a scalar subquery of the round.
+    dangling_mass = current.where(F.col("dangling")).agg(F.sum("score")).scalar()
+    scores = current.select(F.col("node").alias("src"), "score").hint("shuffle_hash")
+    flow = edges.join(scores, "src").groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("score") * F.col("weight")).alias("inflow")
+    )
+    spread = F.coalesce(dangling_mass, F.lit(0.0)) / F.lit(float(n))
+    return current.select("node", "dangling").join(flow.hint("shuffle_hash"), "node", "left").select(
+        "node",
+        "dangling",
+        (
+            F.lit((1.0 - damping) / n)
+            + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)
+        ).alias("score"),
+    )
+
+
 def pagerank(
     spark: SparkSession,
     weighted_edges: DataFrame,
@@ -96,28 +118,12 @@ def pagerank(
         "node", F.coalesce("dangling", F.lit(False)).alias("dangling"), F.lit(1.0 / n).alias("score")
     ).checkpoint()
 
-    def one_round(cur: DataFrame) -> DataFrame:
-        # Score held by nodes without outgoing edges, as a scalar subquery of the round.
-        dangling_mass = cur.where(F.col("dangling")).agg(F.sum("score")).scalar()
-        flow = edges.join(cur.select(F.col("node").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("score") * F.col("weight")).alias("inflow"))
-        spread = F.coalesce(dangling_mass, F.lit(0.0)) / F.lit(float(n))
-        return cur.select("node", "dangling").join(flow, "node", "left").select(
-            "node",
-            "dangling",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)
-            ).alias("score"),
-        )
-
     for _ in range(0, max_rounds, rounds_per_check):
         prev = cur = state
         for _ in range(rounds_per_check):
-            prev, cur = cur, one_round(cur).checkpoint()
+            prev, cur = cur, next_scores(edges, cur, n, damping).checkpoint()
         change = (
-            cur.join(prev.select("node", F.col("score").alias("old")), "node")
+            cur.join(prev.select("node", F.col("score").alias("old")).hint("shuffle_hash"), "node")
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
             .first()["d"]
         )

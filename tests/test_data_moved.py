@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from courtside.operators.graph import next_scores
 from courtside.operators.schedule import game_day_spans, previous_game_dates
 from courtside.plans.approx import approx_distinct_opponents
 from courtside.plans.calendar_checks import rest_effect_on_results
@@ -83,6 +84,14 @@ def test_monthly_files_are_bundled(spark, tmp_folder):
     assert len(found.inputFiles()) <= 8
 
 
+def test_scores_are_not_broadcast_in_each_round(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double").checkpoint()
+    current = spark.createDataFrame([("a", False, 0.75), ("b", False, 0.25)], "node string, dangling boolean, score double").checkpoint()
+    found = next_scores(edges, current, 2, 1.0)
+    assert sorted(rows_of(found)) == [("a", False, 0.25), ("b", False, 0.75)]
+    assert "Broadcast" not in _plan(found)
+
+
 def _directories(spark):
     day = dt.date(2019, 10, 1)
     return (
